@@ -88,16 +88,35 @@ def row_count(df: DataFrame, name: str = "n") -> DataFrame:
     return df.agg(F.count(F.lit(1)).alias(name))
 
 
+def counts_row(**frames: DataFrame) -> DataFrame:
+    """One row holding the row count of each named frame, as a bigint column per name.
+
+    The frames are tagged and unioned, then counted in a single aggregation,
+    so every input is scanned once in one job (map-side partial counts, one
+    tiny final merge) and no join between single-row results is needed.
+    """
+    names = list(frames)
+    tagged = _union([df.select(F.lit(i).alias("_src")) for i, df in enumerate(frames.values())])
+    return tagged.agg(*[F.count_if(F.col("_src") == i).cast("bigint").alias(n) for i, n in enumerate(names)])
+
+
 def reject_breakdown(rejects: DataFrame, raw: DataFrame) -> DataFrame:
     """Rejected rows per observed reason, against the raw row total."""
-    per_reason = rejects.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("bad_rows"))
-    return per_reason.crossJoin(row_count(raw, "total_rows")).select("reject_reason", "bad_rows", "total_rows")
+    tagged = rejects.select("reject_reason", F.lit(True).alias("_rejected")).unionByName(
+        raw.select(F.lit(None).cast("string").alias("reject_reason"), F.lit(False).alias("_rejected")))
+    # One pass: counts per reason and the raw total come out of the same grouping sets.
+    agg = tagged.groupBy(F.col("_rejected"), F.col("reject_reason")).agg(F.count(F.lit(1)).alias("_n"))
+    per_reason = agg.where(F.col("_rejected"))
+    total = agg.where(~F.col("_rejected")).select(F.col("_n").alias("total_rows"))
+    return (per_reason.withColumn("_one", F.lit(1))
+            .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one", "left")
+            .select("reject_reason", F.col("_n").alias("bad_rows"),
+                    F.coalesce(F.col("total_rows"), F.lit(0)).cast("bigint").alias("total_rows")))
 
 
 def event_volume_checks(clean: DataFrame, duplicates: DataFrame, raw: DataFrame) -> DataFrame:
     """Duplicate and valid (good) counts against the raw total; zero counts give no row."""
-    counts = (row_count(duplicates, "dups").crossJoin(row_count(clean, "valid"))
-              .crossJoin(row_count(raw, "total_rows")))
+    counts = counts_row(dups=duplicates, valid=clean, total_rows=raw)
     dup = counts.select(F.lit("duplicate_event_id").alias("check_name"), F.col("dups").alias("bad_rows"),
                         "total_rows")
     valid = counts.select(F.lit("valid_events").alias("check_name"), F.col("valid").alias("bad_rows"),
@@ -174,14 +193,13 @@ def key_uniqueness_check(tables: Mapping[str, tuple[DataFrame, str]]) -> DataFra
 
 def layer_reconciliation(raw: DataFrame, clean: DataFrame, rejects: DataFrame, duplicates: DataFrame) -> DataFrame:
     """Raw rows must equal clean + rejected + duplicate rows."""
-    counts = (row_count(raw, "bronze_rows").crossJoin(row_count(clean, "clean_rows"))
-              .crossJoin(row_count(rejects, "reject_rows")).crossJoin(row_count(duplicates, "duplicate_rows")))
+    counts = counts_row(bronze_rows=raw, clean_rows=clean, reject_rows=rejects, duplicate_rows=duplicates)
     return counts.withColumn(
         "balanced", F.col("bronze_rows") == F.col("clean_rows") + F.col("reject_rows") + F.col("duplicate_rows"))
 
 
 def ingest_reconciliation(source_lines: DataFrame, landed: DataFrame) -> DataFrame:
-    counts = row_count(source_lines, "source_lines").crossJoin(row_count(landed, "landed_records"))
+    counts = counts_row(source_lines=source_lines, landed_records=landed)
     return counts.withColumn("matches", F.col("source_lines") == F.col("landed_records"))
 
 
@@ -197,9 +215,13 @@ def late_event_audit(clean: DataFrame, duplicates: DataFrame) -> DataFrame:
 def revenue_reconciliation(daily: DataFrame, performance: DataFrame) -> DataFrame:
     """Order-level against line-level net revenue, and the gap."""
     zero = F.lit(0).cast("decimal(38,2)")
-    header = daily.agg(F.coalesce(F.sum("net_revenue").cast("decimal(38,2)"), zero).alias("header_net_revenue"))
-    lines = performance.agg(F.coalesce(F.sum("revenue").cast("decimal(38,2)"), zero).alias("line_net_revenue"))
-    return header.crossJoin(lines).select(
+    amounts = (daily.select(F.col("net_revenue").cast("decimal(38,2)").alias("_h"),
+                            F.lit(None).cast("decimal(38,2)").alias("_l"))
+               .unionByName(performance.select(F.lit(None).cast("decimal(38,2)").alias("_h"),
+                                               F.col("revenue").cast("decimal(38,2)").alias("_l"))))
+    totals = amounts.agg(F.coalesce(F.sum("_h").cast("decimal(38,2)"), zero).alias("header_net_revenue"),
+                         F.coalesce(F.sum("_l").cast("decimal(38,2)"), zero).alias("line_net_revenue"))
+    return totals.select(
         "header_net_revenue", "line_net_revenue",
         (F.col("header_net_revenue") - F.col("line_net_revenue")).cast("decimal(38,2)").alias("gap"))
 

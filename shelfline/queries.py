@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.functions import normalize_country
 from shelfline.layers import Layers
 from shelfline.operators import conform, marts, quality, reports
-from shelfline.session import AS_OF_DEFAULT
+from shelfline import schemas
+from shelfline.session import AS_OF_DEFAULT, work_root
 
 
 def _layers(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> Layers:
@@ -250,3 +251,23 @@ def fulfillment_by_warehouse(spark: SparkSession, folder: str) -> DataFrame:
 
 def funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.funnel_totals(_layers(spark, folder).digital_funnel_daily)
+
+
+# --- stored tables and raw formats ---------------------------------------
+
+#: Run clocks of the two stored quality runs counted by ``failing_batch_checks``.
+QUALITY_RUN_CLOCKS = ("2026-12-02T00:00:00Z", "2026-12-03T00:00:00Z")
+
+
+def failing_batch_checks(spark: SparkSession, folder: str) -> DataFrame:
+    from shelfline.plans.quality_history import failing_batch_checks_over_runs
+    return failing_batch_checks_over_runs(spark, folder, f"{work_root(spark, 'quality')}/data_quality_summary",
+                                          QUALITY_RUN_CLOCKS)
+
+
+def delimited_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the customer extract as delimited raw text and read it back with its schema."""
+    from shelfline.sources.delimited import read_delimited, write_delimited
+    path = f"{work_root(spark, 'delimited')}/customers"
+    write_delimited(_layers(spark, folder).raw("raw_customers"), path)
+    return read_delimited(spark, path, schemas.RAW_CUSTOMERS)

@@ -33,6 +33,13 @@ EVENT_LOG_RECORD = struct(
 
 SPOOL_LINES = struct(("file_name", S), ("line_number", L), ("line", S))
 
+#: Keyed spool line records as published to a Parquet-folder topic.
+SPOOL_RECORDS = struct(("source_file", S), ("line_number", L), ("record_key", S), ("record_value", S))
+
+#: Spool lines landed straight into the raw event layer.
+SPOOL_BRONZE = struct(("source_file", S), ("line_number", L), ("kafka_key", S), ("raw_payload", S),
+                      ("ingested_at", TS), ("ingest_date", S))
+
 RAW_CUSTOMERS = struct(
     ("customer_id", L), ("full_name", S), ("email", S), ("phone", S), ("country_code", S),
     ("signup_at", TS), ("updated_at", TS))
