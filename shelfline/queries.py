@@ -271,3 +271,13 @@ def delimited_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     path = f"{work_root(spark, 'delimited')}/customers"
     write_delimited(_layers(spark, folder).raw("raw_customers"), path)
     return read_delimited(spark, path, schemas.RAW_CUSTOMERS)
+
+
+def incremental_silver_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean the raw events one ingest day at a time and return the final clean table."""
+    from shelfline.plans.incremental import EventTables, run_incremental
+    from shelfline.session import checkpoint_root
+    checkpoint_root(spark)
+    tables = EventTables(work_root(spark, "incremental"))
+    run_incremental(spark, _layers(spark, folder).raw_events, tables, AS_OF_DEFAULT)
+    return tables.read_clean(spark)

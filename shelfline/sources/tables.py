@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shelfline import schemas
@@ -64,3 +65,13 @@ def overwrite_partitions(df: DataFrame, path: str, by: str, sort_by: Sequence[st
 
 def append_partitioned(df: DataFrame, path: str, by: str) -> None:
     df.write.mode("append").partitionBy(by).parquet(path)
+
+
+def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Like ``read_table``, but a folder that does not exist yet reads as an empty table."""
+    try:
+        return read_table(spark, path, schema)
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+            raise
+        return spark.createDataFrame([], schema)
