@@ -570,30 +570,4 @@ UNION ALL SELECT 'sessions_checkout', CAST(coalesce(sum(sessions_checkout), 0) A
 UNION ALL SELECT 'sessions_confirmed', CAST(coalesce(sum(sessions_confirmed), 0) AS BIGINT) FROM f
 """
 
-# --- ingestion ----------------------------------------------------------------
-
-SPOOL_RECORDS = r"""
-SELECT file_name AS source_file, line_number,
-       nullif(regexp_extract(line, '"session_id"\s*:\s*"([^"]+)"', 1), '') AS record_key, line AS record_value
-FROM spool_lines WHERE NOT ends_with(file_name, '.tmp')
-"""
-
-INGEST_RECONCILIATION = """
-SELECT n AS source_lines, n AS landed_records, true AS matches
-FROM (SELECT count(*) AS n FROM spool_lines WHERE NOT ends_with(file_name, '.tmp'))
-"""
-
 DELIMITED_ROUNDTRIP = "SELECT * FROM raw_customers"
-
-DATABASE_FULL_EXTRACT = """
-SELECT * FROM (VALUES
-  ('customers', 'ok', (SELECT count(*) FROM raw_customers)),
-  ('stores', 'ok', (SELECT count(*) FROM raw_stores)),
-  ('products', 'ok', (SELECT count(*) FROM raw_products)),
-  ('orders', 'ok', (SELECT count(*) FROM raw_orders)),
-  ('order_items', 'ok', (SELECT count(*) FROM raw_order_items)),
-  ('payments', 'ok', (SELECT count(*) FROM raw_payments)),
-  ('fulfillment_events', 'ok', (SELECT count(*) FROM raw_fulfillment_events)),
-  ('inventory_snapshots', 'ok', (SELECT count(*) FROM raw_inventory_snapshots)),
-  ('returns', 'failed', NULL)) AS t(table_name, status, rows_written)
-"""

@@ -109,3 +109,8 @@ INVENTORY_SNAPSHOTS = struct(*[(f.name, f.dataType) for f in RAW_INVENTORY_SNAPS
 DATA_QUALITY_SUMMARY = struct(
     ("layer", S), ("source_table", S), ("check_name", S), ("check_type", S), ("bad_rows", L),
     ("total_rows", L), ("checked_at", TS), ("run_date", S))
+DIGITAL_FUNNEL_DAILY = struct(
+    ("channel", S), ("sessions_viewed", L), ("sessions_cart", L), ("sessions_checkout", L),
+    ("sessions_confirmed", L), ("view_to_cart_rate", T.DecimalType(5, 4)),
+    ("cart_to_checkout_rate", T.DecimalType(5, 4)), ("checkout_to_order_rate", T.DecimalType(5, 4)),
+    ("view_to_order_rate", T.DecimalType(5, 4)), ("event_date", S))

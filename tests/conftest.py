@@ -29,10 +29,9 @@ def spark():
     scratch = tempfile.mkdtemp(prefix="shelfline-test-")
     session = build_session("local[4]", app_name="shelfline-tests", shuffle_partitions=4,
                             extra={"spark.sql.warehouse.dir": os.path.join(scratch, "warehouse"),
+                                   "spark.checkpoint.dir": os.path.join(scratch, "checkpoints"),
                                    "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
     yield session
 
 
