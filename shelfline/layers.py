@@ -7,6 +7,7 @@ DataFrame, so a report that needs only two tables reads only those.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,11 +18,26 @@ from shelfline.sources.tables import read_input
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT):
+    def __init__(self, spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT, raw_events: DataFrame | None = None):
+        """``raw_events`` replaces the folder's raw event table, e.g. with the landed one."""
         apply_settings(spark)
         self.spark = spark
         self.folder = folder
         self.as_of = as_of
+        self._raw_events = raw_events
+
+    def over_stored(self, stored: Mapping[str, DataFrame]) -> Layers:
+        """The same run over stored tables: Silver and event tables are taken from ``stored``.
+
+        Marts and checks built from the result read the written folders
+        instead of recomputing the cleaning from the raw inputs.
+        """
+        lay = Layers(self.spark, self.folder, self.as_of, self._raw_events)
+        for name in self.silver_tables():
+            lay.__dict__[name] = stored[name]
+        lay.__dict__["_split"] = (stored["app_events"], stored["app_events_duplicates"])
+        lay.__dict__["event_rejects"] = stored["app_events_rejects"]
+        return lay
 
     def raw(self, name: str) -> DataFrame:
         return read_input(self.spark, self.folder, name)
@@ -29,7 +45,7 @@ class Layers:
     # --- events -----------------------------------------------------------
     @cached_property
     def raw_events(self) -> DataFrame:
-        return self.raw("app_events_raw")
+        return self._raw_events if self._raw_events is not None else self.raw("app_events_raw")
 
     @cached_property
     def tagged_events(self) -> DataFrame:

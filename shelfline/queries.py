@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions import normalize_country
 from shelfline.layers import Layers
+from shelfline.plans.refresh import written_tables
 from shelfline.operators import conform, marts, quality, reports
 from shelfline import schemas
 from shelfline.session import AS_OF_DEFAULT, work_root
@@ -156,24 +157,6 @@ def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     return quality.table_row_counts(written_tables(lay))
 
 
-def written_tables(lay: Layers) -> dict[str, DataFrame]:
-    """Every Silver table and mart a run writes, under its stored name."""
-    return {
-        **lay.silver_tables(),
-        "app_events": lay.clean_events,
-        "app_events_rejects": lay.event_rejects,
-        "app_events_duplicates": lay.event_duplicates,
-        "customer_summary": lay.customer_summary,
-        "daily_store_revenue": lay.daily_store_revenue,
-        "product_performance": lay.product_performance,
-        "payment_health": lay.payment_health,
-        "fulfillment_sla": lay.fulfillment_sla,
-        "inventory_health": lay.inventory_health,
-        "digital_funnel_daily": lay.digital_funnel_daily,
-        "data_quality_summary": lay.data_quality_summary,
-    }
-
-
 def key_uniqueness_check(spark: SparkSession, folder: str) -> DataFrame:
     lay = _layers(spark, folder)
     return quality.key_uniqueness_check({

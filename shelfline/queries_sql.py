@@ -454,9 +454,16 @@ _COUNT_ROWS = "\nUNION ALL\n".join(f"SELECT '{name}' AS tbl, count(*) AS row_cou
 
 TABLE_ROW_COUNTS = f"WITH {_SILVER}, {_EVENT_TABLES}, {_MARTS}\n{_COUNT_ROWS}"
 
-FULL_REFRESH = (f"WITH {_SILVER}, {_EVENT_TABLES}, {_MARTS}\n{_COUNT_ROWS}\nUNION ALL\n"
-                "SELECT 'app_events_raw', count(*) FROM (SELECT DISTINCT kafka_partition, kafka_offset "
-                "FROM app_events_raw)")
+# The full refresh cleans the landed log: one row per (partition, offset).
+_LANDED = """landed AS (SELECT * EXCLUDE (_n) FROM (
+  SELECT *, row_number() OVER (PARTITION BY kafka_partition, kafka_offset
+                               ORDER BY ingested_at, kafka_topic, kafka_timestamp, kafka_key, raw_payload) AS _n
+  FROM app_events_raw) WHERE _n = 1)"""
+
+FULL_REFRESH = (f"WITH {_LANDED}, "
+                + f"{_SILVER}, {_EVENT_TABLES}, {_MARTS}\n{_COUNT_ROWS}".replace("app_events_raw", "landed")
+                + "\nUNION ALL\nSELECT 'app_events_raw', count(*) FROM landed")
+
 
 _KEYED = (
     ("app_events", "event_id", "clean"), ("customers", "customer_id", "silver_customers"),
