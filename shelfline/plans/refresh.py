@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shelfline import schemas
@@ -113,12 +114,18 @@ def full_refresh(spark: SparkSession, records: DataFrame, folder: str, warehouse
     lay = Layers(spark, folder, as_of, raw_events=landed)
 
     # Silver first; the Gold layer is then built over the stored Silver tables.
+    # The validated events feed three tables; they are parsed once and kept on
+    # executor disks (a lost block is recomputed from the landed files).
+    tagged = lay.tagged_events.persist(StorageLevel.DISK_ONLY)
     stored: dict[str, DataFrame] = {}
     plans = written_tables(lay)
-    for name in [n for n, (layer, _) in TABLE_LAYOUT.items() if layer == "silver"]:
-        path = warehouse.path("silver", name)
-        write_table(plans[name], path, TABLE_LAYOUT[name][1])
-        stored[name] = read_written(spark, path, plans[name])
+    try:
+        for name in [n for n, (layer, _) in TABLE_LAYOUT.items() if layer == "silver"]:
+            path = warehouse.path("silver", name)
+            write_table(plans[name], path, TABLE_LAYOUT[name][1])
+            stored[name] = read_written(spark, path, plans[name])
+    finally:
+        tagged.unpersist()
 
     gold_plans = written_tables(lay.over_stored(stored))
     for name in [n for n, (layer, _) in TABLE_LAYOUT.items() if layer == "gold"]:
