@@ -291,7 +291,7 @@ latest AS (
     stock_on_hand DESC NULLS LAST, inventory_snapshot_id DESC NULLS LAST) AS _rn FROM s) WHERE _rn = 1)
 SELECT product_id, store_id, stock_on_hand, snapshot_at AS as_of, stock_on_hand = 0 AS is_out_of_stock,
        stock_on_hand BETWEEN 1 AND 10 AS is_low_stock
-FROM latest ORDER BY product_id, store_id
+FROM latest ORDER BY product_id NULLS FIRST, store_id NULLS FIRST
 """
 
 

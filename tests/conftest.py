@@ -35,17 +35,26 @@ def spark():
     yield session
 
 
-@pytest.fixture(scope="session")
-def duck():
+def duck_views(folder: str):
     import duckdb
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    folder = data_dir()
     for name in INPUT_TABLES:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
 
 
+@pytest.fixture(scope="session")
+def duck():
+    return duck_views(data_dir())
+
+
+@pytest.fixture(scope="session")
+def duck_odd():
+    """The small table set with NULLs, repeated rows and repeated keys."""
+    return duck_views(data_dir("odd"))
+
+
 def _norm(v):
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:

@@ -63,3 +63,16 @@ def test_job_matches_reference_sql(spark, duck, name):
     job, sql, ordered = CASES[name]
     rel = duck.sql(sql)
     assert_same_rows(job(spark, data_dir()), rel.fetchall(), rel.columns, ordered=ordered)
+
+
+#: Jobs also checked over the table set with NULLs, repeated rows and repeated keys.
+ODD_CASES = ("clean_events", "duplicate_events", "rejected_events", "customers", "order_items", "customer_summary",
+             "daily_store_revenue", "product_performance", "fulfillment_sla", "inventory_health",
+             "digital_funnel_daily", "data_quality_summary", "orphan_rows")
+
+
+@pytest.mark.parametrize("name", ODD_CASES)
+def test_job_matches_reference_sql_on_odd_rows(spark, duck_odd, name):
+    job, sql, ordered = CASES[name]
+    rel = duck_odd.sql(sql)
+    assert_same_rows(job(spark, data_dir("odd")), rel.fetchall(), rel.columns, ordered=ordered)
