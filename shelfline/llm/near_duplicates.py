@@ -41,7 +41,7 @@ CANDIDATE = 0.5
 GROUP_TEXTS, DEALS = 4000, 8
 #: Share of texts beyond which a shingle weighs less; shingles rarer than a tenth of it in a task are not reported.
 COMMON = 0.1
-_HASH_BITS, _BATCH = 50, 1 << 13
+_HASH_BITS, _BATCH = 50, 1 << 10
 _LEVELS = 1 << 16
 
 
@@ -64,7 +64,7 @@ def common_shingles(docs: DataFrame) -> dict[int, float]:
                 part = batch.column(0).slice(at, _BATCH)
                 rows += len(part)
                 hashes, n = np.unique(_bags(part)[1], return_counts=True)
-                often = n >= max(2, COMMON * len(part) / 10)
+                often = n >= max(2, COMMON * len(part) / 20)
                 seen, where = np.unique(np.concatenate((seen, hashes[often])), return_inverse=True)
                 times = np.bincount(where, np.concatenate((times, n[often])), len(seen)).astype(np.int64)
         yield pa.RecordBatch.from_arrays([pa.array(np.append(seen.astype(np.int64), -1)), pa.array(np.append(times, rows))], ["hash", "n"])
@@ -179,14 +179,17 @@ def _linked(texts: pa.Array, sampler: WeightedSampler) -> np.ndarray:
     order = np.argsort(feature, kind="stable")
     feature, weight, owner = feature[order], np.sqrt(weight[order]), owner[order]
     common = np.zeros((n, n), np.float32)
-    width = max(256, (1 << 24) // max(n, 1))
+    width = max(256, (1 << 21) // max(n, 1))
     for low in range(0, int(feature[-1]) + 1 if len(feature) else 0, width):
         part = slice(*np.searchsorted(feature, (low, low + width)))
         block = np.zeros((n, width), np.float32)
         block[owner[part], feature[part] - low] = weight[part]
         common += block @ block.T
-    near = common >= (SIMILARITY - 1e-5) * (total[:, None] + total[None, :] - common).astype(np.float32)
-    near |= np.eye(n, dtype=bool)
+    total = total.astype(np.float32)
+    near = np.eye(n, dtype=bool)
+    for low in range(0, n, 256):
+        part = slice(low, low + 256)
+        near[part] |= common[part] >= np.float32(SIMILARITY - 1e-5) * (total[part, None] + total[None, :] - common[part])
     label, todo = np.full(n, -1), np.ones(n, bool)
     for i in range(n):
         if not todo[i]:
