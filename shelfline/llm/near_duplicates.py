@@ -10,8 +10,8 @@ linked if their weighted Jaccard similarity is ``SIMILARITY`` or more, and
 linked texts form a class.
 
 Equal texts are collapsed first and cost one text however many there are.  A
-bucket never becomes pairs: its members meet the bucket's leader only, and
-each bucket has another leader.  Groups are verified in one task up to
+bucket never becomes pairs: its members meet the bucket's leader only, the one
+of the smallest hash, which alike texts mostly share in all their buckets.  Groups are verified in one task up to
 ``GROUP_TEXTS`` distinct texts; larger ones are dealt to several tasks by
 ``DEALS`` of their bands, so that texts that are alike meet again.
 
@@ -153,8 +153,8 @@ def _equal_samples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def candidate_edges(nodes: DataFrame) -> DataFrame:
     """Each text with the leaders of its buckets whose samples are alike (``a``, ``b``)."""
     placed = nodes.select("node", "samples", F.explode("bands").alias("band"))
-    leaders = (placed.groupBy("band").agg(F.min(F.struct(F.xxhash64("node", "band").alias("order"), "node")).alias("leader"), F.count("*").alias("n"))
-               .filter("n > 1").select("band", F.col("leader.node").alias("leader")))
+    leaders = (placed.groupBy("band").agg(F.min("node").alias("leader"), F.count("*").alias("n"))
+               .filter("n > 1").select("band", "leader"))
     pairs = placed.select("node", "band").join(leaders, "band").filter("node != leader").select("node", "leader").distinct()
     own = nodes.select("node", "samples")
     both = (pairs.join(own, "node").join(own.select(F.col("node").alias("leader"), F.col("samples").alias("other")), "leader")
