@@ -23,7 +23,7 @@ from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, functions as F
 
-from shelfline.llm.columns import SYMBOLS, bind, whole_text
+from shelfline.llm.columns import bind, whole_text
 from shelfline.session import work_root
 
 #: Most labelled rows that the classifier is trained on, lowest hashes of the id first.
@@ -35,18 +35,19 @@ MAX_RATE = 1.0
 STEPS, TOLERANCE = 24, 1e-3
 
 
-def features(text: Column) -> Column:
-    """Distinct lower-case words without punctuation, with marks for the text's style."""
-    bare = F.array_distinct(F.split(F.lower(text), r"[^\p{L}\p{N}]+"))
-    length = F.greatest(F.length(text), F.lit(1))
-    style = [("symbols", SYMBOLS), ("marks", "!?;:="), ("capitals", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")]
-    marks = [F.concat(F.lit(f"\t{name}"), F.least(F.lit(8), F.floor(
-        40 * (F.length(text) - F.length(F.translate(text, chars, ""))) / length)).cast("string")) for name, chars in style]
-    return F.concat(bare, F.array(*marks))
+def text_words(text: Column) -> Column:
+    """Lower-case words without ASCII punctuation."""
+    return F.array_remove(F.split(F.lower(text), r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"), "")
+
+
+def features(text: Column, word_list: Column) -> Column:
+    """The distinct words of a text with a mark for how often it has symbols."""
+    marks = F.least(F.lit(9), F.ceil(5 * F.regexp_count(text, F.lit("[#*$%&|<>!]")) / F.greatest(F.size(word_list), F.lit(1))))
+    return F.concat(F.array_distinct(word_list), F.array(F.concat(F.lit("\t"), marks.cast("string"))))
 
 
 def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> DataFrame:
-    """``docs`` (``doc_id, text, ...``) with array ``p``: the probability of each of ``domains``.
+    """``docs`` (``doc_id, text, ...``) with its number of ``tokens`` and array ``p``: the probability of each of ``domains``.
 
     ``labelled`` has ``doc_id`` and ``domain``.
     """
@@ -54,21 +55,23 @@ def posteriors(docs: DataFrame, labelled: DataFrame, domains: list[str]) -> Data
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRAINING_ROWS)
     index = F.array_position(F.array(*map(F.lit, domains)), F.col("domain")) - 1
     train = (docs.select("doc_id", whole_text(F.col("text")).alias("text")).join(F.broadcast(chosen), "doc_id")
-             .select(features(F.col("text")).alias("_words"), index.cast("double").alias("_label")))
+             .select(bind(text_words(F.col("text")), lambda w: features(F.col("text"), w)).alias("_words"), index.cast("double").alias("_label")))
     folder = work_root(docs.sparkSession, "mixing")
     train.write.parquet(f"{folder}/training")
     train = docs.sparkSession.read.parquet(f"{folder}/training")
     present = sorted(r[0] for r in train.select("_label").distinct().collect())
+    counted = docs.withColumn("_text", F.explode(F.array(F.struct(whole_text(F.col("text")).alias("text"), text_words(whole_text(F.col("text"))).alias("words")))))
+    counted = counted.withColumn("tokens", F.size("_text.words").cast("double"))
     if len(present) < 2:
-        return docs.withColumn("p", F.array_repeat(F.lit(1.0 / len(domains)), len(domains)))
+        return counted.select(*docs.columns, "tokens").withColumn("p", F.array_repeat(F.lit(1.0 / len(domains)), len(domains)))
     tf = HashingTF(inputCol="_words", outputCol="_features", numFeatures=FEATURES, binary=True)
     fit = LogisticRegression(featuresCol="_features", labelCol="_label", probabilityCol="_p", predictionCol="_class",
                              rawPredictionCol="_raw", family="multinomial", regParam=0.02, maxIter=25)
     model = Pipeline(stages=[tf, fit]).fit(train)
-    scored = model.transform(docs.withColumn("_words", features(whole_text(F.col("text")))))
+    scored = model.transform(counted.withColumn("_words", features(F.col("_text.text"), F.col("_text.words"))))
     p = vector_to_array("_p")
     missing = len(domains) - int(present[-1]) - 1
-    return scored.withColumn("p", F.concat(p, F.array_repeat(F.lit(0.0), missing)) if missing else p).select(*docs.columns, "p")
+    return scored.withColumn("p", F.concat(p, F.array_repeat(F.lit(0.0), missing)) if missing else p).select(*docs.columns, "tokens", "p")
 
 
 def _rate(p: Column, steps: list[list[float]]) -> Column:
@@ -119,8 +122,7 @@ def mix(docs: DataFrame, labelled: DataFrame, weights: dict[str, float], total:
     """Every row of ``docs`` as struct ``doc`` with its ``tokens``, probabilities ``p``, ``rate`` and number of ``copies``."""
     spark, folder = docs.sparkSession, work_root(docs.sparkSession, "mixing")
     packed = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("doc"), docs["doc_id"].alias("doc_id"), docs["text"].alias("text"))
-    count = bind(F.split(whole_text(F.col("text")), r"\s+"), lambda w: F.size(F.array_remove(w, "")))
-    posteriors(packed, labelled, list(weights)).select("doc", count.cast("double").alias("tokens"), "p").write.parquet(f"{folder}/scored")
+    posteriors(packed, labelled, list(weights)).select("doc", "tokens", "p").write.parquet(f"{folder}/scored")
     scored = spark.read.parquet(f"{folder}/scored")
     rate, _ = fit_rates(scored, list(weights.values()), total)
     return scored.withColumn("rate", rate).withColumn("copies", copies(F.col("rate"), F.col("doc.doc_id")))

@@ -144,7 +144,7 @@ class SegmentField:
         """The best kinds and first and last pieces of the entities in a run."""
         best, back = [0.0], [None]
         for j, options in enumerate(self.segments(text, run)):
-            score, step = max((best[i] + s, (i, k)) for i, found in options for k, s in self.scores(found, i == j).items())
+            score, _, *step = max((best[i] + s, k == OUTSIDE, i, k) for i, found in options for k, s in self.scores(found, i == j).items())
             best.append(score)
             back.append(step)
         out, j = [], len(run)

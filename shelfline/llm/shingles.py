@@ -57,7 +57,7 @@ def shingle_hashes(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]
     words, bounds = word_hashes(texts)
     counts = np.diff(bounds)
     sums = np.zeros(len(words), np.uint64)
-    for j in range(width):
+    for j in range(min(width, len(words))):
         sums[:len(words) - j] += words[j:] * _PLACES[j]
     text = np.repeat(np.arange(len(counts)), counts)
     whole = np.arange(len(words)) + width <= bounds[1:][text] if len(words) else np.empty(0, bool)

@@ -50,7 +50,7 @@ def longest_rule(host: Column, path: Column, rules: list[PrefixRule]) -> Column:
     fits = [F.when(((host == r.host) | host.endswith("." + r.host)) & path.startswith(r.path),
                    F.struct(F.lit(len(r.host + r.path)).alias("length"), F.lit(r.host + r.path).alias("rule"),
                             F.lit(r.verdict).alias("verdict"))) for r in rules]
-    return F.array_max(F.array_compact(F.array(*fits))) if fits else F.lit(None)
+    return F.array_max(F.array_compact(F.array(*fits))) if fits else F.lit(None).cast("struct<length int, rule string, verdict string>")
 
 
 def url_tokens(url: Column) -> Column:
