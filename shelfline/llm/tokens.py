@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from array import array
 from functools import lru_cache
 from pathlib import Path
 
@@ -10,41 +11,49 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Distinct pieces of text whose ids a worker remembers; then it starts afresh.
-REMEMBERED = 300_000
+#: Distinct words whose ids a worker remembers; then it starts afresh.
+REMEMBERED = 700_000
+_LETTERS = frozenset("abcdefghijklmnopqrstuvwxyz")
 
 
 class WordTokenizer:
-    """Ids by a tokenizer that drops white space and never looks past it.
+    """Ids by a tokenizer that ignores case and white space and never looks past a word.
 
     A text's ids are then those of its space-separated pieces in order, so
-    each distinct piece is tokenized once.
+    each distinct piece is tokenized once; a comma or full stop that ends a
+    word is a piece of its own.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._known: dict[str, np.ndarray] = {}
+        self._known: dict[str, bytes] = {}
+        self._stops = self._bytes([",", "."])
+
+    def _bytes(self, pieces: list[str]) -> dict[str, bytes]:
+        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
+        return {piece: array("I", out.ids).tobytes() for piece, out in zip(pieces, found)}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (strings, NULL as empty) in one array, and where each text's begin and end in it."""
-        pieces = pc.split_pattern(pc.replace_substring(pc.fill_null(texts, ""), "\n", " "), " ")
+        pieces = pc.split_pattern(pc.ascii_lower(pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")), " ")
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
-        fresh = [p for p in distinct if p not in self._known]
+        stops = [p[-1] if p[-1:] in self._stops and p[-2:-1] in _LETTERS else "" for p in distinct]
+        bare = [p[:-1] if stop else p for p, stop in zip(distinct, stops)]
+        fresh = list(set(bare).difference(self._known))
         if len(self._known) + len(fresh) > REMEMBERED:
-            self._known, fresh = {}, distinct
-        for piece, out in zip(fresh, self._tokenizer.encode_batch(fresh, add_special_tokens=False)):
-            self._known[piece] = np.array(out.ids, np.uint32)
-        ids = [self._known[p] for p in distinct]
-        sizes = np.fromiter(map(len, ids), np.int64, len(ids))
+            self._known, fresh = {}, list(set(bare))
+        for at in range(0, len(fresh), 20_000):
+            self._known |= self._bytes(fresh[at:at + 20_000])
+        ids = [self._known[p] + self._stops[stop] if stop else self._known[p] for p, stop in zip(bare, stops)]
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts = np.concatenate(([0], np.cumsum(sizes)))[:-1]
         order = coded.indices.to_numpy(zero_copy_only=False)
         each = sizes[order]
         ends = np.concatenate(([0], np.cumsum(each)))
         shift = np.repeat(starts[order] - ends[:-1], each)
-        joined = np.concatenate(ids) if ids else np.empty(0, np.uint32)
         bounds = pieces.offsets.to_numpy() - (pieces.offsets[0].as_py() if len(pieces.offsets) else 0)
-        return joined[shift + np.arange(len(shift))], ends[bounds]
+        return np.frombuffer(b"".join(ids), np.uint32)[shift + np.arange(len(shift))], ends[bounds]
 
 
 @lru_cache(maxsize=2)
