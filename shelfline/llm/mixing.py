@@ -27,7 +27,7 @@ from shelfline.llm.columns import bind, whole_text
 from shelfline.session import work_root
 
 #: Most labelled rows that the classifier is trained on, lowest hashes of the id first.
-MAX_TRAINING_ROWS = 20_000
+MAX_TRAINING_ROWS = 8_000
 FEATURES = 1 << 16
 #: Most copies of a document: none is seen twice in one pass over the corpus.
 MAX_RATE = 1.0

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, functions as F
 
-from shelfline.llm.tokens import word_tokenizer
+from shelfline.llm.tokens import parts, word_tokenizer
 
 END_ID = 2
 PIECES = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long, "
@@ -127,7 +127,7 @@ def _pack(batches: Iterable[pa.RecordBatch], tokenizer_path: str, limits: Limits
         columns = list(zip(*out)) or [[]] * len(names)
         return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
-    for batch in batches:
+    for batch in parts(batches):
         doc_ids, texts, prompts = (batch.column(i) for i in range(3))
         ids, bounds = tokenizer.encode(texts)
         prompt_ids = np.diff(tokenizer.encode(prompts)[1]) if prompts.null_count < len(prompts) else np.zeros(len(texts), np.int64)

@@ -21,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 
-from shelfline.llm.tokens import word_tokenizer
+from shelfline.llm.tokens import parts, word_tokenizer
 
 GROUP = ["source", "lang", "tokenizer"]
 LEDGER = "source string, lang string, tokenizer string, documents long, tokens long, batch string, attempt string"
@@ -33,7 +33,7 @@ def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = word_tokenizer(tokenizer_path)
-        for batch in batches:
+        for batch in parts(batches):
             bounds = tokenizer.encode(batch.column("text"))[1]
             kept = [batch.column(c) for c in ("doc_id", "source", "lang", "text_key")]
             yield pa.RecordBatch.from_arrays([*kept, pa.array(np.diff(bounds), pa.int64())],
