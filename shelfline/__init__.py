@@ -7,6 +7,6 @@ Gold marts and dashboard reports.  Every transform is a lazy
 Catalyst can prune, push down and plan the whole chain at once.
 """
 
-from shelfline.session import AS_OF_DEFAULT, build_session, work_root
+from shelfline.session import build_session, run_clock, work_root
 
-__all__ = ["AS_OF_DEFAULT", "build_session", "work_root"]
+__all__ = ["build_session", "run_clock", "work_root"]

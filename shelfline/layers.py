@@ -13,17 +13,17 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.operators import conform, events, marts
-from shelfline.session import AS_OF_DEFAULT, apply_settings
+from shelfline.session import apply_settings, run_clock
 from shelfline.sources.tables import read_input
 
 
 class Layers:
-    def __init__(self, spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT, raw_events: DataFrame | None = None):
+    def __init__(self, spark: SparkSession, folder: str, as_of=None, raw_events: DataFrame | None = None):
         """``raw_events`` replaces the folder's raw event table, e.g. with the landed one."""
         apply_settings(spark)
         self.spark = spark
         self.folder = folder
-        self.as_of = as_of
+        self.as_of = run_clock(as_of)
         self._raw_events = raw_events
 
     def over_stored(self, stored: Mapping[str, DataFrame]) -> Layers:

@@ -241,7 +241,3 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     for f in frames[1:]:
         out = out.unionByName(f)
     return out
-
-
-def count_if(cond: Column) -> Column:
-    return F.count_if(cond)

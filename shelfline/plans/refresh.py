@@ -11,12 +11,15 @@ to its layer folder under one warehouse root:
 
 Silver and Gold tables are rebuilt in full from their inputs on every run
 (a static overwrite), so a rerun over unchanged inputs rewrites the same
-rows and leaves every table as it was.  The run's report counts what was
+rows and leaves every table as it was; only the quality records of earlier
+days stay.  The run's report counts what was
 actually written, by reading the folders back.
 """
 
 from __future__ import annotations
 
+import logging
+from datetime import timezone
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from shelfline import schemas
 from shelfline.layers import Layers
 from shelfline.operators import quality
-from shelfline.sources.tables import overwrite_table, read_table, rebuild_partitioned
+from shelfline.sources.tables import overwrite_partitions, overwrite_table, read_table, rebuild_partitioned
 from shelfline.streaming import landing
 
 #: Written table -> (layer, day column it is partitioned by, or None).
@@ -45,13 +48,20 @@ TABLE_LAYOUT = {
     "daily_store_revenue": ("gold", "order_date"),
     "product_performance": ("gold", None),
     "payment_health": ("gold", "payment_date"),
-    "fulfillment_sla": ("gold", "packed_date"),
+    "fulfillment_sla": ("gold", None),
     "inventory_health": ("gold", None),
     "digital_funnel_daily": ("gold", "event_date"),
     "data_quality_summary": ("gold", "run_date"),
 }
 
 
+#: Keys by which the days of large tables are sorted, so that a lookup reads few row groups.
+SORT_KEYS = {"orders": "order_id", "order_items": "order_item_id", "payments": "payment_id", "app_events": "event_id",
+             "fulfillment_events": "fulfillment_event_id", "inventory_snapshots": "inventory_snapshot_id"}
+
+log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Layer folders under one root."""
@@ -69,12 +79,22 @@ class Warehouse:
         return f"{self.root.rstrip('/')}/_checkpoints/land_app_events"
 
 
-def write_table(df: DataFrame, path: str, partition_column: str | None) -> None:
-    """Rebuild one table in full, partitioned by its day column when it has one."""
-    if partition_column is None:
+def write_table(df: DataFrame, path: str, name: str) -> None:
+    """Rebuild one table in full, partitioned by its day column when it has one; quality records keep their earlier days."""
+    by, keys = TABLE_LAYOUT[name][1], [SORT_KEYS[name]] if name in SORT_KEYS else []
+    if name == "data_quality_summary":
+        overwrite_partitions(df, path, by)
+    elif by is None:
         overwrite_table(df, path)
     else:
-        rebuild_partitioned(df, path, partition_column)
+        rebuild_partitioned(df, path, by, keys)
+
+
+def check_events_balance(raw: DataFrame, stored: dict[str, DataFrame]) -> None:
+    """Stop unless each raw event is clean, rejected or a duplicate, exactly once."""
+    parts = [stored[n].count() for n in ("app_events", "app_events_rejects", "app_events_duplicates")]
+    if raw.count() != sum(parts):
+        raise ValueError(f"{raw.count()} raw events became {parts} clean, rejected and duplicate ones")
 
 
 def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
@@ -122,17 +142,21 @@ def full_refresh(spark: SparkSession, records: DataFrame, folder: str, warehouse
     try:
         for name in [n for n, (layer, _) in TABLE_LAYOUT.items() if layer == "silver"]:
             path = warehouse.path("silver", name)
-            write_table(plans[name], path, TABLE_LAYOUT[name][1])
+            write_table(plans[name], path, name)
             stored[name] = read_written(spark, path, plans[name])
     finally:
         tagged.unpersist()
 
+    check_events_balance(landed, stored)
     gold_plans = written_tables(lay.over_stored(stored))
     for name in [n for n, (layer, _) in TABLE_LAYOUT.items() if layer == "gold"]:
         path = warehouse.path("gold", name)
-        write_table(gold_plans[name], path, TABLE_LAYOUT[name][1])
+        write_table(gold_plans[name], path, name)
         stored[name] = read_written(spark, path, gold_plans[name])
 
+    today = stored["data_quality_summary"].where(F.col("run_date") == F.lit(lay.as_of.astimezone(timezone.utc).strftime("%Y-%m-%d")))
+    stored["data_quality_summary"] = today
+    log.warning("failing batch checks: %d", quality.failing_batch_checks(today).first()[0])
     counts = quality.table_row_counts(stored)
     landed_count = landed.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
         F.lit("app_events_raw").alias("tbl"), "row_count")

@@ -2,12 +2,14 @@
 
 Each function takes a session and the folder holding the raw tables
 (``<folder>/<table>.parquet``) and returns a lazy DataFrame; the caller
-decides whether to show, write or count it.  The run clock defaults to the
-tables' stated "now" (``AS_OF_DEFAULT``).
+decides whether to show, write or count it.  The run clock is the
+current time, or the one that the environment variable ``SHELFLINE_AS_OF`` fixes.
 """
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions import normalize_country
@@ -15,10 +17,10 @@ from shelfline.layers import Layers
 from shelfline.plans.refresh import written_tables
 from shelfline.operators import conform, marts, quality, reports
 from shelfline import schemas
-from shelfline.session import AS_OF_DEFAULT, work_root
+from shelfline.session import run_clock, work_root
 
 
-def _layers(spark: SparkSession, folder: str, as_of=AS_OF_DEFAULT) -> Layers:
+def _layers(spark: SparkSession, folder: str, as_of=None) -> Layers:
     return Layers(spark, folder, as_of)
 
 
@@ -238,14 +240,12 @@ def funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- stored tables and raw formats ---------------------------------------
 
-#: Run clocks of the two stored quality runs counted by ``failing_batch_checks``.
-QUALITY_RUN_CLOCKS = ("2026-12-02T00:00:00Z", "2026-12-03T00:00:00Z")
-
-
 def failing_batch_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Failing batch checks over two stored runs, of today and of the day after."""
     from shelfline.plans.quality_history import failing_batch_checks_over_runs
+    today = run_clock()
     return failing_batch_checks_over_runs(spark, folder, f"{work_root(spark, 'quality')}/data_quality_summary",
-                                          QUALITY_RUN_CLOCKS)
+                                          (today, today + timedelta(days=1)))
 
 
 def delimited_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
@@ -262,5 +262,5 @@ def incremental_silver_events(spark: SparkSession, folder: str) -> DataFrame:
     from shelfline.session import checkpoint_root
     checkpoint_root(spark)
     tables = EventTables(work_root(spark, "incremental"))
-    run_incremental(spark, _layers(spark, folder).raw_events, tables, AS_OF_DEFAULT)
+    run_incremental(spark, _layers(spark, folder).raw_events, tables, run_clock())
     return tables.read_clean(spark)

@@ -16,8 +16,8 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-#: The clock the checked queries run under (the tables' stated "now").
-AS_OF_DEFAULT = _dt.datetime(2026, 12, 2, 0, 0, 0, tzinfo=_dt.timezone.utc)
+#: Environment variable that fixes the clock of all runs, to repeat a past one.
+CLOCK_VARIABLE = "SHELFLINE_AS_OF"
 
 _SESSION_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -29,6 +29,14 @@ _SESSION_SETTINGS = {
 }
 
 
+def run_clock(as_of: _dt.datetime | str | None = None) -> _dt.datetime:
+    """The clock of one run: as given, else as ``SHELFLINE_AS_OF`` says, else the current time."""
+    as_of = as_of or os.environ.get(CLOCK_VARIABLE) or _dt.datetime.now(_dt.timezone.utc)
+    if isinstance(as_of, str):
+        as_of = _dt.datetime.fromisoformat(as_of)
+    return as_of if as_of.tzinfo else as_of.replace(tzinfo=_dt.timezone.utc)
+
+
 def build_session(master: str | None = None, app_name: str = "shelfline",
                   shuffle_partitions: int | None = None,
                   extra: dict[str, str] | None = None) -> SparkSession:
@@ -51,23 +59,22 @@ def build_session(master: str | None = None, app_name: str = "shelfline",
 def apply_settings(spark: SparkSession) -> None:
     """Pin the settings every transform relies on (UTC above all)."""
     for key, value in _SESSION_SETTINGS.items():
-        try:
-            spark.conf.set(key, value)
-        except Exception:  # some settings are static on a running session
-            pass
+        spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     It is read from the session (``spark.checkpoint.dir``).  Only when the
-    setting is absent, as in a local test, a private folder is created and
+    setting is absent in a local session is a private folder created and
     registered, so lineage cutting and job state still work.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="shelfline-ckpt-")
         spark.sparkContext.setCheckpointDir(root)
     elif not spark.sparkContext.getCheckpointDir():
@@ -82,17 +89,3 @@ def work_root(spark: SparkSession, name: str) -> str:
     so a rerun never collides with another run's files.
     """
     return f"{checkpoint_root(spark)}/shelfline/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for the few local-file helpers."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return path
-
-
-def ensure_dir(path: str) -> str:
-    os.makedirs(local_path(path), exist_ok=True)
-    return path

@@ -35,15 +35,14 @@ def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def cluster_for_write(df: DataFrame, by: str | None, sort_by: Sequence[str] = ()) -> DataFrame:
-    """Co-locate each partition value's rows before a partitioned write, sorted within files.
+    """Gather each partition value's rows for a partitioned write, sorted within files.
 
-    Hashing on the day plus the sort keys spreads a busy day over several
-    writer tasks (a day may hold a large share of rows) while keeping each
-    task's output confined to few folders.
+    Small values share a task and a large one is split over several, by the
+    sizes that adaptive execution measures, so a busy day has many writers.
     """
     if by is None:
         return df.sortWithinPartitions(*sort_by) if sort_by else df
-    return df.repartition(F.col(by), *[F.col(c) for c in sort_by]).sortWithinPartitions(by, *sort_by)
+    return df.hint("rebalance", by).sortWithinPartitions(by, *sort_by)
 
 
 def overwrite_table(df: DataFrame, path: str) -> None:
@@ -63,10 +62,6 @@ def overwrite_partitions(df: DataFrame, path: str, by: str, sort_by: Sequence[st
      .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
 
 
-def append_partitioned(df: DataFrame, path: str, by: str) -> None:
-    df.write.mode("append").partitionBy(by).parquet(path)
-
-
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Like ``read_table``, but a folder that does not exist yet reads as an empty table."""
     try:

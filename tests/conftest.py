@@ -16,6 +16,9 @@ import pytest
 
 from shelfline.session import build_session
 
+#: The time at which the test tables were taken.
+os.environ["SHELFLINE_AS_OF"] = "2026-12-02T00:00:00Z"
+
 INPUT_TABLES = ("app_events_raw", "spool_lines", "raw_customers", "raw_stores", "raw_products", "raw_orders",
                 "raw_order_items", "raw_payments", "raw_fulfillment_events", "raw_inventory_snapshots")
 

@@ -13,7 +13,7 @@ from shelfline import schemas
 from shelfline.layers import Layers
 from shelfline.plans import catalog
 from shelfline.plans.incremental import EventTables, process_day, run_incremental
-from shelfline.session import AS_OF_DEFAULT
+from shelfline.session import run_clock
 
 UTC = dt.timezone.utc
 
@@ -54,18 +54,18 @@ def _rows(df):
 def test_incremental_equals_batch_and_rerun_changes_nothing(spark):
     raw = _raw_events(spark)
     tables = EventTables(os.path.join(tempfile.mkdtemp(prefix="incr-"), "events"))
-    done = run_incremental(spark, raw, tables, AS_OF_DEFAULT)
+    done = run_incremental(spark, raw, tables, run_clock())
     assert done == ["2026-11-20", "2026-11-21", "2026-11-22"]
 
-    batch = Layers(spark, "unused", AS_OF_DEFAULT, raw_events=raw)
+    batch = Layers(spark, "unused", run_clock(), raw_events=raw)
     assert _rows(tables.read_clean(spark)) == _rows(batch.clean_events.select(*schemas.APP_EVENTS.names))
     assert _rows(tables.read_rejects(spark)) == _rows(batch.event_rejects.select(*schemas.APP_EVENTS_REJECTS.names))
     assert _rows(tables.read_duplicates(spark)) == _rows(
         batch.event_duplicates.select(*schemas.APP_EVENTS_DUPLICATES.names))
 
     before = _rows(tables.read_clean(spark))
-    assert process_day(spark, raw, "2026-11-21", tables, AS_OF_DEFAULT) is False
-    assert run_incremental(spark, raw, tables, AS_OF_DEFAULT) == []
+    assert process_day(spark, raw, "2026-11-21", tables, run_clock()) is False
+    assert run_incremental(spark, raw, tables, run_clock()) == []
     assert _rows(tables.read_clean(spark)) == before
 
 
