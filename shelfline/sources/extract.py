@@ -13,6 +13,7 @@ tasks instead of one connection streaming the whole table.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession, types as T
@@ -27,6 +28,8 @@ EXTRACT_RESULT = T.StructType([
     T.StructField("rows_written", T.LongType(), True),
 ])
 
+log = logging.getLogger(__name__)
+
 
 def jdbc_reader(spark: SparkSession, url: str, properties: Mapping[str, str] | None = None,
                 split_columns: Mapping[str, tuple[str, int, int, int]] | None = None) -> TableReader:
@@ -63,8 +66,9 @@ def full_extract(spark: SparkSession, read_table: TableReader, names: Iterable[s
         path = extract_path(root, name)
         try:
             write_delimited(read_table(name), path)
-            written = spark.read.text(path).count()
+            written = spark.read.text(path, lineSep="\n").count()  # texts may hold carriage returns
             results.append((name, "ok", written))
         except Exception:  # the failure is the reported outcome; the next table still runs
+            log.exception("extract of %s failed", name)
             results.append((name, "failed", None))
     return spark.createDataFrame(results, EXTRACT_RESULT)

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline import schemas
+from shelfline.session import apply_settings
 from shelfline.operators.events import bronze_envelope
 from shelfline.streaming.runner import append_parquet
 
@@ -37,7 +38,8 @@ def exported_records(spark: SparkSession, path: str, max_files_per_trigger: int
 
 
 def land_records(records: DataFrame, bronze_path: str, checkpoint: str) -> None:
-    """Append every new record to the raw event layer, stamped with the micro-batch time."""
+    """Append every new record to the raw event layer, stamped with the micro-batch time; days are UTC days."""
+    apply_settings(records.sparkSession)
     append_parquet(bronze_envelope(records), bronze_path, checkpoint, partition_by=("ingest_date",))
 
 
