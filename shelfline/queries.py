@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.functions import normalize_country
 from shelfline.layers import Layers
 from shelfline.plans.refresh import written_tables
-from shelfline.operators import conform, marts, quality, reports
+from shelfline.operators import conform, insights, marts, quality, reports
 from shelfline import schemas
 from shelfline.session import run_clock, work_root
 
@@ -238,6 +238,47 @@ def funnel_totals(spark: SparkSession, folder: str) -> DataFrame:
     return reports.funnel_totals(_layers(spark, folder).digital_funnel_daily)
 
 
+# --- insights -------------------------------------------------------------
+
+def _stored(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` written once, for jobs that read them several times."""
+    path = f"{work_root(rows.sparkSession, name)}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
+
+
+def customer_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.customer_cohort_retention(_layers(spark, folder).orders)
+
+
+def store_revenue_rolling_7d(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.store_revenue_rolling_7d(_layers(spark, folder).daily_store_revenue)
+
+
+def session_path_lengths(spark: SparkSession, folder: str) -> DataFrame:
+    events = _layers(spark, folder).clean_events.select("session_id", "channel", "event_type", "event_ts")
+    return insights.session_path_lengths(_stored(events, "session-paths"))
+
+
+def abandoned_carts(spark: SparkSession, folder: str) -> DataFrame:
+    return insights.abandoned_carts(_layers(spark, folder).clean_events)
+
+
+def order_event_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    lay = _layers(spark, folder)
+    return insights.order_event_reconciliation(lay.clean_events, lay.orders)
+
+
+def order_payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    lay = _layers(spark, folder)
+    return insights.order_payment_reconciliation(conform.latest_orders(lay.orders), lay.payments)
+
+
+def products_bought_together(spark: SparkSession, folder: str) -> DataFrame:
+    lay = _layers(spark, folder)
+    return insights.products_bought_together(_stored(insights.baskets(lay.order_items, lay.orders), "baskets"))
+
+
 # --- stored tables and raw formats ---------------------------------------
 
 def failing_batch_checks(spark: SparkSession, folder: str) -> DataFrame:

@@ -578,3 +578,83 @@ UNION ALL SELECT 'sessions_confirmed', CAST(coalesce(sum(sessions_confirmed), 0)
 """
 
 DELIMITED_ROUNDTRIP = "SELECT * FROM raw_customers"
+
+# --- insights ---------------------------------------------------------------
+
+CUSTOMER_COHORT_RETENTION = f"""
+WITH o AS (SELECT DISTINCT customer_id, {_day('order_timestamp')}[:7] AS month FROM ({SILVER_ORDERS})
+           WHERE customer_id IS NOT NULL AND order_timestamp IS NOT NULL),
+f AS (SELECT customer_id, min(month) AS cohort FROM o GROUP BY customer_id),
+sizes AS (SELECT cohort, count(*) AS n FROM f GROUP BY cohort),
+back AS (SELECT cohort, month, count(*) AS r FROM o JOIN f USING (customer_id) GROUP BY cohort, month)
+SELECT s.cohort AS cohort_month, m.month AS order_month, s.n AS cohort_customers,
+  coalesce(b.r, 0) AS returning_customers,
+  CAST((20000 * coalesce(b.r, 0) + s.n) // (2 * s.n) AS DECIMAL(9,0)) * CAST(0.0001 AS DECIMAL(5,4)) AS retention_rate
+FROM sizes s JOIN (SELECT DISTINCT month FROM o) m ON m.month > s.cohort
+LEFT JOIN back b ON b.cohort = s.cohort AND b.month = m.month
+"""
+
+STORE_REVENUE_ROLLING_7D = f"""
+WITH d AS ({DAILY_STORE_REVENUE}),
+grid AS (SELECT * FROM (SELECT DISTINCT store_id, store_name, country_code FROM d), (SELECT DISTINCT order_date FROM d))
+SELECT g.store_id, g.store_name, g.country_code, g.order_date, coalesce(sum(d.net_revenue), 0) AS net_revenue_7d
+FROM grid g LEFT JOIN d ON d.store_id = g.store_id AND d.store_name IS NOT DISTINCT FROM g.store_name
+  AND d.country_code IS NOT DISTINCT FROM g.country_code
+  AND date_diff('day', CAST(d.order_date AS DATE), CAST(g.order_date AS DATE)) BETWEEN 0 AND 6
+GROUP BY ALL
+"""
+
+SESSION_PATH_LENGTHS = f"""
+WITH e AS (SELECT session_id, coalesce(channel, '?') AS channel, event_type, event_ts FROM ({SILVER_EVENTS})
+           WHERE session_id IS NOT NULL),
+s AS (SELECT session_id, channel, min(event_ts) AS s FROM e WHERE event_type = 'product_viewed' GROUP BY ALL),
+p AS (SELECT session_id, channel, s, min(event_ts) AS t FROM e JOIN s USING (session_id, channel)
+      WHERE event_type = 'order_confirmed' AND event_ts >= s GROUP BY ALL),
+n AS (SELECT session_id, channel, s, count(*) AS n FROM e JOIN p USING (session_id, channel)
+      WHERE event_ts BETWEEN s AND t GROUP BY ALL)
+SELECT nullif(channel, '?') AS channel, {_day('s')} AS event_date, count(*) AS session_count, min(n) AS min_events,
+  max(n) AS max_events, avg(n) AS avg_events, median(n) AS median_events
+FROM n GROUP BY 1, 2
+"""
+
+ABANDONED_CARTS = f"""
+WITH e AS (SELECT * FROM ({SILVER_EVENTS}) WHERE session_id IS NOT NULL),
+c AS (SELECT session_id, max(event_ts) AS t FROM e WHERE event_type = 'order_confirmed' GROUP BY session_id)
+SELECT session_id, CASE WHEN count(DISTINCT customer_id) = 1 THEN min(customer_id) END AS customer_id,
+  max(event_ts) AS last_cart_at,
+  coalesce(list_sort(list(DISTINCT product_id) FILTER (WHERE product_id IS NOT NULL)), []) AS product_ids
+FROM e LEFT JOIN c USING (session_id)
+WHERE event_type = 'cart_updated' AND (t IS NULL OR event_ts > t) GROUP BY session_id
+"""
+
+ORDER_EVENT_RECONCILIATION = f"""
+WITH c AS (SELECT order_id, count(*) AS n, min(event_ts) AS t FROM ({SILVER_EVENTS})
+           WHERE event_type = 'order_confirmed' AND order_id IS NOT NULL GROUP BY order_id),
+o AS (SELECT DISTINCT order_id FROM ({SILVER_ORDERS}))
+SELECT coalesce(o.order_id, c.order_id) AS order_id,
+  CASE WHEN o.order_id IS NULL THEN 'missing_order' WHEN c.order_id IS NULL THEN 'missing_event' ELSE 'matched' END
+    AS match_status,
+  coalesce(n, 0) AS confirmation_count, t AS first_confirmed_at
+FROM o FULL JOIN c ON o.order_id = c.order_id
+"""
+
+ORDER_PAYMENT_RECONCILIATION = f"""
+WITH o AS ({LATEST_ORDERS}),
+p AS (SELECT order_id, coalesce(sum(amount) FILTER (WHERE payment_status = 'paid'), 0) AS paid FROM ({SILVER_PAYMENTS})
+      WHERE order_id IS NOT NULL GROUP BY order_id),
+b AS (SELECT coalesce(o.order_id, p.order_id) AS order_id, o.order_id IS NOT NULL AS has_order, order_status,
+        CASE WHEN {_LIVE} THEN order_total - discount_amount ELSE 0 END AS amount_due, coalesce(paid, 0) AS amount_paid
+      FROM o FULL JOIN p ON o.order_id = p.order_id)
+SELECT *, amount_due - amount_paid AS balance FROM b
+"""
+
+PRODUCTS_BOUGHT_TOGETHER = f"""
+WITH l AS (SELECT DISTINCT order_id, product_id FROM ({SILVER_ORDER_ITEMS}) WHERE product_id IS NOT NULL
+           AND order_id IN (SELECT order_id FROM ({SILVER_ORDERS}) WHERE {_LIVE})),
+s AS (SELECT product_id, count(*) AS n FROM l GROUP BY product_id),
+t AS (SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS n
+      FROM l a JOIN l b ON a.order_id = b.order_id AND a.product_id < b.product_id GROUP BY ALL)
+SELECT product_a, product_b, t.n AS orders_together, a.n AS orders_a, b.n AS orders_b,
+  CAST(t.n AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM l) / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM t JOIN s a ON a.product_id = product_a JOIN s b ON b.product_id = product_b
+"""

@@ -55,6 +55,13 @@ CASES = {
     "low_stock_detail": (queries.low_stock_detail, queries_sql.LOW_STOCK_DETAIL, False),
     "fulfillment_by_warehouse": (queries.fulfillment_by_warehouse, queries_sql.FULFILLMENT_BY_WAREHOUSE, False),
     "funnel_totals": (queries.funnel_totals, queries_sql.FUNNEL_TOTALS, False),
+    "customer_cohort_retention": (queries.customer_cohort_retention, queries_sql.CUSTOMER_COHORT_RETENTION, False),
+    "store_revenue_rolling_7d": (queries.store_revenue_rolling_7d, queries_sql.STORE_REVENUE_ROLLING_7D, False),
+    "session_path_lengths": (queries.session_path_lengths, queries_sql.SESSION_PATH_LENGTHS, False),
+    "abandoned_carts": (queries.abandoned_carts, queries_sql.ABANDONED_CARTS, False),
+    "order_event_reconciliation": (queries.order_event_reconciliation, queries_sql.ORDER_EVENT_RECONCILIATION, False),
+    "order_payment_reconciliation": (queries.order_payment_reconciliation, queries_sql.ORDER_PAYMENT_RECONCILIATION, False),
+    "products_bought_together": (queries.products_bought_together, queries_sql.PRODUCTS_BOUGHT_TOGETHER, False),
 }
 
 
@@ -68,7 +75,9 @@ def test_job_matches_reference_sql(spark, duck, name):
 #: Jobs also checked over the table set with NULLs, repeated rows and repeated keys.
 ODD_CASES = ("clean_events", "duplicate_events", "rejected_events", "customers", "order_items", "customer_summary",
              "daily_store_revenue", "product_performance", "fulfillment_sla", "inventory_health",
-             "digital_funnel_daily", "data_quality_summary", "orphan_rows")
+             "digital_funnel_daily", "data_quality_summary", "orphan_rows",
+             "customer_cohort_retention", "store_revenue_rolling_7d", "session_path_lengths", "abandoned_carts",
+             "order_event_reconciliation", "order_payment_reconciliation", "products_bought_together")
 
 
 @pytest.mark.parametrize("name", ODD_CASES)
