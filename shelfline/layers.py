@@ -16,6 +16,10 @@ from shelfline.operators import conform, events, marts
 from shelfline.session import apply_settings, run_clock
 from shelfline.sources.tables import read_input
 
+#: Stored name of each event table -> its attribute.
+EVENT_TABLES = {"app_events": "clean_events", "app_events_rejects": "event_rejects",
+                "app_events_duplicates": "event_duplicates"}
+
 
 class Layers:
     def __init__(self, spark: SparkSession, folder: str, as_of=None, raw_events: DataFrame | None = None):
@@ -27,18 +31,20 @@ class Layers:
         self._raw_events = raw_events
 
     def over_stored(self, stored: Mapping[str, DataFrame]) -> Layers:
-        """The same run over stored tables: Silver and event tables are taken from ``stored``.
+        """The same run, with the tables of ``stored`` (by their stored names) in place of what would be worked out.
 
         Marts and checks built from the result read the written folders
         instead of recomputing the cleaning from the raw inputs.
         """
         lay = Layers(self.spark, self.folder, self.as_of, self._raw_events)
-        for name in self.silver_tables():
-            lay.__dict__[name] = stored[name]
-        lay.__dict__["_split"] = (stored["app_events"], stored["app_events_duplicates"])
-        lay.__dict__["event_rejects"] = stored["app_events_rejects"]
+        for name, table in stored.items():
+            lay.__dict__[EVENT_TABLES.get(name, name)] = table
         return lay
 
+    def table(self, name: str) -> DataFrame:
+        """A table by the name that it is stored under."""
+        return getattr(self, EVENT_TABLES.get(name, name))
+
     def raw(self, name: str) -> DataFrame:
         return read_input(self.spark, self.folder, name)
 
@@ -52,16 +58,12 @@ class Layers:
         return events.validate_events(self.raw_events, self.as_of)
 
     @cached_property
-    def _split(self) -> tuple[DataFrame, DataFrame]:
-        return events.split_valid_events(self.tagged_events)
-
-    @property
     def clean_events(self) -> DataFrame:
-        return self._split[0]
+        return events.clean_events(self.tagged_events)
 
-    @property
+    @cached_property
     def event_duplicates(self) -> DataFrame:
-        return self._split[1]
+        return events.event_duplicates(self.tagged_events)
 
     @cached_property
     def event_rejects(self) -> DataFrame:

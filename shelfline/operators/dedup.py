@@ -7,13 +7,13 @@ Two different rules live here:
   ``WindowGroupLimit`` before the shuffle: every map task forwards at most one
   row per key, so a key holding a third of the rows costs no more than any
   other.
-* ``first_arrivals`` keeps the earliest-ingested copy of each event and also
-  returns every losing copy.  Losers cannot use the window limit (they are
-  ranks above one), so the split is done with aggregations that combine on
-  the map side: identical copies collapse into one version row with a copy
-  count, the winner is a ``min`` over an ordered struct, and losing copies are
-  re-expanded from their counts by ``replicate_rows``, which spreads a large
-  count over many tasks instead of one.
+* ``first_arrivals`` keeps the earliest-ingested copy of each event in the
+  same way, and ``later_arrivals`` returns every other copy.  Those are ranks
+  above one, which the window limit cannot cut, so they are found by
+  aggregations that combine on the map side: identical copies collapse into
+  one version row with a count, ids that occur once are left out, and copies
+  are re-expanded from their counts by ``replicate_rows``, which spreads a
+  large count over many tasks instead of one.
 """
 
 from __future__ import annotations
@@ -56,29 +56,18 @@ def replicate_rows(df: DataFrame, count_col: str, chunk: int = 4096) -> DataFram
     return out.drop("_chunk", "_size", "_copy", count_col)
 
 
-def first_arrivals(rows: DataFrame, key: str, order: Sequence[Column | str],
-                   carry: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """Split rows into (winners, losers) per ``key``.
+def first_arrivals(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """The row of each ``key`` that is first by ``order``, further ties broken on all columns."""
+    window = Window.partitionBy(key).orderBy(*order, *[c for c in rows.columns if c != key])
+    return rows.withColumn("_rank", F.row_number().over(window)).where("_rank = 1").drop("_rank")
 
-    ``order`` lists the ranking columns (earliest first); the winner of a key
-    is the row with the smallest ``order`` tuple, further ties broken on the
-    carried columns, so exactly one winner exists even when a record is
-    stored several times.  ``losers`` holds every other row, one output row
-    per stored copy.  Both outputs carry ``key`` and ``carry`` columns.
-    """
-    order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    order_names = [f"_o{i}" for i in range(len(order_cols))]
-    payload = [c for c in carry if c != key]
-    versions = (rows.select(F.col(key), *[oc.alias(nm) for oc, nm in zip(order_cols, order_names)],
-                            *[F.col(c) for c in payload])
-                .groupBy(key, *order_names, *payload).agg(F.count(F.lit(1)).alias("_copies")))
-    rank_struct = F.struct(*[F.col(c) for c in order_names], *[F.col(c) for c in payload])
-    winners = versions.groupBy(key).agg(F.min(rank_struct).alias("_win"))
-    joined = versions.join(winners, key, "inner")
-    is_winner = rank_struct == F.col("_win")
-    winner_rows = joined.where(is_winner).select(key, *payload)
-    loser_versions = joined.select(
-        key, *payload,
-        (F.col("_copies") - F.when(is_winner, 1).otherwise(0)).alias("_n"))
-    loser_rows = replicate_rows(loser_versions, "_n")
-    return winner_rows, loser_rows
+
+def later_arrivals(rows: DataFrame, key: str, order: Sequence[Column]) -> DataFrame:
+    """Every row that ``first_arrivals`` leaves out, one for each stored copy."""
+    others = [c for c in rows.columns if c != key]
+    rank = F.struct(*[c.alias(f"_{i}") for i, c in enumerate(order)], *others)
+    versions = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    repeated = (versions.groupBy(key).agg(F.min(rank).alias("_first"), F.sum("_copies").alias("_rows"))
+                .where("_rows > 1").drop("_rows"))
+    left = F.col("_copies") - F.when(rank == F.col("_first"), 1).otherwise(0)
+    return replicate_rows(versions.join(repeated, key).select(*rows.columns, left.alias("_left")), "_left")

@@ -19,14 +19,15 @@ actually written, by reading the folders back.
 from __future__ import annotations
 
 import logging
-from datetime import timezone
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import timezone
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 
 from shelfline import schemas
-from shelfline.layers import Layers
+from shelfline.layers import EVENT_TABLES, Layers
 from shelfline.operators import quality
 from shelfline.sources.tables import overwrite_partitions, overwrite_table, read_table, rebuild_partitioned
 from shelfline.streaming import landing
@@ -92,7 +93,7 @@ def write_table(df: DataFrame, path: str, name: str) -> None:
 
 def check_events_balance(raw: DataFrame, stored: dict[str, DataFrame]) -> None:
     """Stop unless each raw event is clean, rejected or a duplicate, exactly once."""
-    parts = [stored[n].count() for n in ("app_events", "app_events_rejects", "app_events_duplicates")]
+    parts = [stored[n].count() for n in EVENT_TABLES]
     if raw.count() != sum(parts):
         raise ValueError(f"{raw.count()} raw events became {parts} clean, rejected and duplicate ones")
 
@@ -102,22 +103,37 @@ def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
     return read_table(spark, path, like.schema).select(*like.columns)
 
 
-def written_tables(lay: Layers) -> dict[str, DataFrame]:
-    """Every Silver table and mart a run writes, under its stored name."""
-    return {
-        **lay.silver_tables(),
-        "app_events": lay.clean_events,
-        "app_events_rejects": lay.event_rejects,
-        "app_events_duplicates": lay.event_duplicates,
-        "customer_summary": lay.customer_summary,
-        "daily_store_revenue": lay.daily_store_revenue,
-        "product_performance": lay.product_performance,
-        "payment_health": lay.payment_health,
-        "fulfillment_sla": lay.fulfillment_sla,
-        "inventory_health": lay.inventory_health,
-        "digital_funnel_daily": lay.digital_funnel_daily,
-        "data_quality_summary": lay.data_quality_summary,
-    }
+def store_tables(lay: Layers, warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Rebuild the named tables and return them as stored.
+
+    With all three event tables, the payloads are parsed once for them and
+    kept on executor disks (a lost block is worked out again), and their rows
+    must add up to the raw ones.
+    """
+    names, stored = list(names), {}
+    events = set(EVENT_TABLES) <= set(names)
+    if events:
+        lay.tagged_events.persist(StorageLevel.DISK_ONLY)
+    try:
+        for name in names:
+            path, rows = warehouse.path(TABLE_LAYOUT[name][0], name), lay.table(name)
+            write_table(rows, path, name)
+            stored[name] = read_written(lay.spark, path, rows)
+    finally:
+        if events:
+            lay.tagged_events.unpersist()
+    if events:
+        check_events_balance(lay.raw_events, stored)
+    return stored
+
+
+def log_failing_checks(summary: DataFrame) -> None:
+    """Report how many batch checks found bad rows; a run goes on all the same."""
+    log.warning("failing batch checks: %d", quality.failing_batch_checks(summary).first()[0])
+
+
+def tables_of(layer: str) -> list[str]:
+    return [name for name, (its_layer, _) in TABLE_LAYOUT.items() if its_layer == layer]
 
 
 def full_refresh(spark: SparkSession, records: DataFrame, folder: str, warehouse: Warehouse, as_of) -> DataFrame:
@@ -134,29 +150,12 @@ def full_refresh(spark: SparkSession, records: DataFrame, folder: str, warehouse
     lay = Layers(spark, folder, as_of, raw_events=landed)
 
     # Silver first; the Gold layer is then built over the stored Silver tables.
-    # The validated events feed three tables; they are parsed once and kept on
-    # executor disks (a lost block is recomputed from the landed files).
-    tagged = lay.tagged_events.persist(StorageLevel.DISK_ONLY)
-    stored: dict[str, DataFrame] = {}
-    plans = written_tables(lay)
-    try:
-        for name in [n for n, (layer, _) in TABLE_LAYOUT.items() if layer == "silver"]:
-            path = warehouse.path("silver", name)
-            write_table(plans[name], path, name)
-            stored[name] = read_written(spark, path, plans[name])
-    finally:
-        tagged.unpersist()
-
-    check_events_balance(landed, stored)
-    gold_plans = written_tables(lay.over_stored(stored))
-    for name in [n for n, (layer, _) in TABLE_LAYOUT.items() if layer == "gold"]:
-        path = warehouse.path("gold", name)
-        write_table(gold_plans[name], path, name)
-        stored[name] = read_written(spark, path, gold_plans[name])
+    stored = store_tables(lay, warehouse, tables_of("silver"))
+    stored |= store_tables(lay.over_stored(stored), warehouse, tables_of("gold"))
 
     today = stored["data_quality_summary"].where(F.col("run_date") == F.lit(lay.as_of.astimezone(timezone.utc).strftime("%Y-%m-%d")))
     stored["data_quality_summary"] = today
-    log.warning("failing batch checks: %d", quality.failing_batch_checks(today).first()[0])
+    log_failing_checks(today)
     counts = quality.table_row_counts(stored)
     landed_count = landed.agg(F.count(F.lit(1)).cast("bigint").alias("row_count")).select(
         F.lit("app_events_raw").alias("tbl"), "row_count")

@@ -1,8 +1,10 @@
 """Ready-made jobs over an input folder of raw tables.
 
 Each function takes a session and the folder holding the raw tables
-(``<folder>/<table>.parquet``) and returns a lazy DataFrame; the caller
-decides whether to show, write or count it.  The run clock is the
+(``<folder>/<table>.parquet``) and returns a DataFrame.  Jobs named for a
+stored table write it in full, below the session's checkpoint folder, and
+return what they wrote; audits of events read event tables written in the same
+way.  Other jobs return a lazy DataFrame.  The run clock is the
 current time, or the one that the environment variable ``SHELFLINE_AS_OF`` fixes.
 """
 
@@ -13,9 +15,9 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions import normalize_country
-from shelfline.layers import Layers
-from shelfline.plans.refresh import written_tables
+from shelfline.layers import EVENT_TABLES, Layers
 from shelfline.operators import conform, insights, marts, quality, reports
+from shelfline.plans.refresh import TABLE_LAYOUT, Warehouse, log_failing_checks, store_tables
 from shelfline import schemas
 from shelfline.session import run_clock, work_root
 
@@ -24,6 +26,17 @@ def _layers(spark: SparkSession, folder: str, as_of=None) -> Layers:
     return Layers(spark, folder, as_of)
 
 
+def _written(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """One table, written in full and read back."""
+    return store_tables(_layers(spark, folder), Warehouse(work_root(spark, "tables")), [name])[name]
+
+
+def _over_events(spark: SparkSession, folder: str) -> Layers:
+    """The layers over written event tables."""
+    lay = _layers(spark, folder)
+    return lay.over_stored(store_tables(lay, Warehouse(work_root(spark, "tables")), EVENT_TABLES))
+
+
 # --- events ---------------------------------------------------------------
 
 def validated_events(spark: SparkSession, folder: str) -> DataFrame:
@@ -31,33 +44,34 @@ def validated_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def clean_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).clean_events
+    """Clean events; the rejected and duplicate ones are written beside them."""
+    return _over_events(spark, folder).clean_events
 
 
 def rejected_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).event_rejects
+    return _written(spark, folder, "app_events_rejects")
 
 
 def duplicate_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).event_duplicates
+    return _written(spark, folder, "app_events_duplicates")
 
 
 # --- relational Silver ----------------------------------------------------
 
 def customers(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).customers
+    return _written(spark, folder, "customers")
 
 
 def stores(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).stores
+    return _written(spark, folder, "stores")
 
 
 def products(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).products
+    return _written(spark, folder, "products")
 
 
 def orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).orders
+    return _written(spark, folder, "orders")
 
 
 def current_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,37 +79,37 @@ def current_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_items(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).order_items
+    return _written(spark, folder, "order_items")
 
 
 def payments(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).payments
+    return _written(spark, folder, "payments")
 
 
 def fulfillment_events(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).fulfillment_events
+    return _written(spark, folder, "fulfillment_events")
 
 
 def inventory_snapshots(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).inventory_snapshots
+    return _written(spark, folder, "inventory_snapshots")
 
 
 # --- marts ----------------------------------------------------------------
 
 def customer_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).customer_summary
+    return _written(spark, folder, "customer_summary")
 
 
 def daily_store_revenue(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).daily_store_revenue
+    return _written(spark, folder, "daily_store_revenue")
 
 
 def product_performance(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).product_performance
+    return _written(spark, folder, "product_performance")
 
 
 def payment_health(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).payment_health
+    return _written(spark, folder, "payment_health")
 
 
 def fulfillment_milestones(spark: SparkSession, folder: str) -> DataFrame:
@@ -103,7 +117,7 @@ def fulfillment_milestones(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fulfillment_sla(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).fulfillment_sla
+    return _written(spark, folder, "fulfillment_sla")
 
 
 def fulfillment_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,11 +125,11 @@ def fulfillment_sla_breaches(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def inventory_health(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).inventory_health
+    return _written(spark, folder, "inventory_health").orderBy("product_id", "store_id")
 
 
 def digital_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).digital_funnel_daily
+    return _written(spark, folder, "digital_funnel_daily")
 
 
 def approx_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,7 +139,11 @@ def approx_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
 # --- quality --------------------------------------------------------------
 
 def data_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return _layers(spark, folder).data_quality_summary
+    """The checks of this run; how many of the batch checks fail is logged."""
+    lay = _over_events(spark, folder)
+    summary = store_tables(lay, Warehouse(work_root(spark, "tables")), ["data_quality_summary"])["data_quality_summary"]
+    log_failing_checks(summary)
+    return summary
 
 
 def referential_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -141,26 +159,26 @@ def payment_status_domain_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def reject_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    lay = _layers(spark, folder)
+    lay = _over_events(spark, folder)
     return quality.reject_breakdown(lay.event_rejects, lay.raw_events)
 
 
 def event_volume_checks(spark: SparkSession, folder: str) -> DataFrame:
-    lay = _layers(spark, folder)
+    lay = _over_events(spark, folder)
     return quality.event_volume_checks(lay.clean_events, lay.event_duplicates, lay.raw_events)
 
 
 def quality_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.quality_pass_rates(_layers(spark, folder).data_quality_summary)
+    return quality.quality_pass_rates(_over_events(spark, folder).data_quality_summary)
 
 
 def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    lay = _layers(spark, folder)
-    return quality.table_row_counts(written_tables(lay))
+    lay = _over_events(spark, folder)
+    return quality.table_row_counts({name: lay.table(name) for name in TABLE_LAYOUT})
 
 
 def key_uniqueness_check(spark: SparkSession, folder: str) -> DataFrame:
-    lay = _layers(spark, folder)
+    lay = _over_events(spark, folder)
     return quality.key_uniqueness_check({
         "app_events": (lay.clean_events, "event_id"),
         "customers": (lay.customers, "customer_id"),
@@ -183,12 +201,12 @@ def duplicate_offset_check(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    lay = _layers(spark, folder)
+    lay = _over_events(spark, folder)
     return quality.layer_reconciliation(lay.raw_events, lay.clean_events, lay.event_rejects, lay.event_duplicates)
 
 
 def late_event_audit(spark: SparkSession, folder: str) -> DataFrame:
-    lay = _layers(spark, folder)
+    lay = _over_events(spark, folder)
     return quality.late_event_audit(lay.clean_events, lay.event_duplicates)
 
 

@@ -81,15 +81,18 @@ def clean_batch(spark: SparkSession, raw: DataFrame, batch_id: int, tables: Stre
         stamp = F.lit(batch_id).cast("bigint").alias(BATCH)
         _write_batch(events.event_rejects(tagged).select("*", stamp), tables.rejects)
 
-        winners, losers = events.split_valid_events(tagged)
         # Ids cleaned by earlier batches; a partial earlier try of this batch does not count.
-        known = tables.read_clean(spark, with_batch=True).where(F.col(BATCH) < batch_id).select("event_id")
-        new_clean = winners.join(known, "event_id", "left_anti")
-        already_clean = winners.join(known, "event_id", "left_semi").select(
-            *[c for c in schemas.APP_EVENTS_DUPLICATES.names if c != "ingest_date"],
-            F.date_format("ingested_at", "yyyy-MM-dd").alias("ingest_date"))
-        _write_batch(losers.unionByName(already_clean).select("*", stamp), tables.duplicates)
-        _write_batch(new_clean.select(*schemas.APP_EVENTS.names, stamp), tables.clean)
+        known = tables.read_clean(spark, with_batch=True).where(F.col(BATCH) < batch_id).select(
+            "event_id", F.lit(True).alias("_known"))
+        first = events.clean_events(tagged).join(known, "event_id", "left").persist()
+        try:
+            already_clean = first.where("_known").select(
+                *[c for c in schemas.APP_EVENTS_DUPLICATES.names if c != "ingest_date"],
+                F.date_format("ingested_at", "yyyy-MM-dd").alias("ingest_date"))
+            _write_batch(events.event_duplicates(tagged).unionByName(already_clean).select("*", stamp), tables.duplicates)
+            _write_batch(first.where("_known is null").select(*schemas.APP_EVENTS.names, stamp), tables.clean)
+        finally:
+            first.unpersist()
     finally:
         tagged.unpersist()
 
