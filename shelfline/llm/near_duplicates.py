@@ -2,7 +2,7 @@
 
 A text is a bag of five-word shingles, weighted by how often each occurs and
 by how rare it is: a shingle weighs 1 until it occurs in a tenth of all texts,
-and less beyond.  Improved consistent weighted sampling draws ``SAMPLES``
+and down to half as much beyond.  Improved consistent weighted sampling draws ``SAMPLES``
 shingles such that two texts draw the same one with a chance of their
 weighted Jaccard similarity.  Samples are banded; a band that two texts share
 makes them candidates.  Candidate groups are then verified exactly: texts are
@@ -13,7 +13,9 @@ Equal texts are collapsed first and cost one text however many there are.  A
 bucket never becomes pairs: its members meet the bucket's leader only, the one
 of the smallest hash, which alike texts mostly share in all their buckets.  Groups are verified in one task up to
 ``GROUP_TEXTS`` distinct texts; larger ones are dealt to several tasks by
-``DEALS`` of their bands, so that texts that are alike meet again.
+``DEALS`` of their bands, so that texts that are alike meet again.  A band that
+very many texts share is split once more; each piece holds the same ``PIVOTS``
+texts, through which the classes of different pieces join.
 
 A text without words is like equal texts only.  Repeated rows and ids keep
 their rows; a class is named by its smallest ``doc_id``, NULL if all are.
@@ -26,7 +28,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 from shelfline.llm.columns import whole_text
 from shelfline.llm.components import components
@@ -38,9 +40,11 @@ BANDS, ROWS = 14, 4
 SAMPLES = BANDS * ROWS
 #: Share of equal samples that joins a text to its bucket's leader for verification.
 CANDIDATE = 0.5
-GROUP_TEXTS, DEALS = 4000, 8
+GROUP_TEXTS, DEALS, PIVOTS = 4000, 8, 400
 #: Share of texts beyond which a shingle weighs less; shingles rarer than a tenth of it in a task are not reported.
 COMMON = 0.1
+#: The least weight: copies stay alike in a corpus that largely consists of them.
+LEAST_WEIGHT = 0.5
 _HASH_BITS, _BATCH = 50, 1 << 10
 _LEVELS = 1 << 16
 
@@ -73,7 +77,7 @@ def common_shingles(docs: DataFrame) -> dict[int, float]:
     total = sums.filter("hash = -1").first()
     rows = sums.filter((F.col("hash") >= 0) & (F.col("n") > COMMON * (total["n"] if total else 0))).collect()
     sums.unpersist()
-    return {r["hash"]: max(0.02, math.log(total["n"] / r["n"]) / math.log(1 / COMMON)) for r in rows}
+    return {r["hash"]: max(LEAST_WEIGHT, math.log(total["n"] / r["n"]) / math.log(1 / COMMON)) for r in rows}
 
 
 class WeightedSampler:
@@ -224,6 +228,19 @@ def verify(grouped: DataFrame, common: dict[int, float]) -> DataFrame:
     return grouped.mapInArrow(check, "node long, root long")
 
 
+def split_parts(dealt: DataFrame) -> DataFrame:
+    """The same ``node, part`` rows, with parts of more than ``GROUP_TEXTS`` texts in pieces that share their first texts."""
+    sizes = dealt.groupBy("part").agg(F.count("*").alias("n")).filter(F.col("n") > GROUP_TEXTS)
+    sized = dealt.join(sizes, "part", "left")
+    pieces = F.ceil(F.col("n") / (GROUP_TEXTS - PIVOTS))
+    own = sized.select("node", F.when(F.col("n").isNull(), F.col("part")).otherwise(
+        F.xxhash64("part", F.pmod(F.xxhash64("node", "part"), pieces))).alias("part"))
+    order = Window.partitionBy("part").orderBy("node")
+    pivots = (sized.filter("n is not null").withColumn("rank", F.row_number().over(order)).filter(F.col("rank") <= PIVOTS)
+              .withColumn("piece", F.explode(F.sequence(F.lit(0).cast("long"), pieces - 1))))
+    return own.unionAll(pivots.select("node", F.xxhash64("part", "piece").alias("part"))).distinct()
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``node`` and ``class_id`` of every row: the smallest id among documents that are linked."""
     spark, folder = docs.sparkSession, work_root(docs.sparkSession, "near-duplicates")
@@ -242,7 +259,7 @@ def classes(docs: DataFrame) -> DataFrame:
     dealt = groups.join(sizes, "label").join(bands, "node").select("node", F.explode(
         F.when(F.col("n") <= GROUP_TEXTS, F.array(F.xxhash64("label"))).otherwise(F.transform(
             "bands", lambda b, i: F.xxhash64("label", i, F.pmod(b, F.ceil(2 * F.col("n") / GROUP_TEXTS)))))).alias("part"))
-    dealt = stored(dealt, "dealt")
+    dealt = stored(split_parts(stored(dealt, "dealt")), "parts")
     texts = docs.select(F.xxhash64(whole_text(F.col("text"))).alias("node"), F.col("doc_id").cast("long").alias("doc_id"), whole_text(F.col("text")).alias("text"))
     chosen = dealt.join(firsts, "node")
     grouped = (texts.join(chosen, (texts["node"] == chosen["node"]) & texts["doc_id"].eqNullSafe(chosen["first"]))

@@ -68,6 +68,20 @@ def test_near_duplicates_share_a_class(spark):
     assert all(classes[i] == i for i in (4, 5, 6, 11, 12, 13)) and classes[None] is None
 
 
+def test_a_large_group_is_verified_in_pieces(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", 40)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 8)
+    base = made_up(30, 150).split()
+    copies = [(i, " ".join([*base[:i % 150], f"new{i}", *base[i % 150 + 1:]])) for i in range(200)]
+    others = [(i, made_up(i, 80)) for i in range(500, 520)]
+    rows = near_duplicates.near_duplicate_classes(frame(spark, copies + others)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == {i: 0 if i < 200 else i for i, _ in copies + others}
+    dealt = spark.range(1000).select(F.xxhash64("id").alias("node"), F.when(F.col("id") < 30, 1).otherwise(2).cast("long").alias("part"))
+    pieces = near_duplicates.split_parts(dealt)
+    assert pieces.select("node").distinct().count() == 1000
+    assert pieces.groupBy("part").count().agg(F.max("count")).first()[0] < 80
+
+
 def test_one_document_of_each_class_stays(spark):
     docs = frame(spark, corpus())
     kept = near_duplicates.one_of_each(docs)
