@@ -38,6 +38,13 @@ def test_only_one_whole_object_is_read(spark, payload, reason):
     assert events.validate_events(raw_events(spark, [payload]), run_clock()).first()["reject_reason"] == reason
 
 
+@pytest.mark.parametrize("customer, read", [("1e3", None), ("12.7", 12), ("-4", -4), ('"7"', 7), ('"x"', None), ("1E+2", None), ("null", None)])
+def test_numbers_count_as_written(spark, customer, read):
+    payload = f'{{"event_id":"a","note":"\\"customer_id\\":1e3,","customer_id": {customer} ,"channel":"web"}}'
+    row = events.validate_events(raw_events(spark, [payload]), run_clock()).first()
+    assert (row["event_id"], row["customer_id"], row["reject_reason"]) == ("a", read, "INVALID_EVENT_TYPE")
+
+
 def test_a_large_day_has_several_writers(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="writers-"), "t")
     rows = spark.range(200_000, numPartitions=8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit("2026-11-02").alias("day"))
