@@ -13,9 +13,16 @@ Equal texts are collapsed first and cost one text however many there are.  A
 bucket never becomes pairs: its members meet the bucket's leader only, the one
 of the smallest hash, which alike texts mostly share in all their buckets.  Groups are verified in one task up to
 ``GROUP_TEXTS`` distinct texts; larger ones are dealt to several tasks by
-``DEALS`` of their bands, so that texts that are alike meet again.  A band that
-very many texts share is split once more; each piece holds the same ``PIVOTS``
-texts, through which the classes of different pieces join.
+``DEALS`` of their bands, so that texts that are alike mostly meet again.  A band
+that very many texts share is split once more; each piece holds the same
+``PIVOTS`` texts, through which the classes of different pieces join.
+
+What this leaves apart in a large group is settled by an exact rule.  If the
+shingles of each text are put in one order, rarest first, two texts that are
+linked share one among those that open each text and hold a fifth of its
+weight.  So texts that share such a shingle are compared, unless all of them are
+in one class already.  Where very many share one, they are compared block by
+block in tasks of their own, leaving out blocks that one class fills.
 
 A text without words is like equal texts only.  Repeated rows and ids keep
 their rows; a class is named by its smallest ``doc_id``, NULL if all are.
@@ -47,6 +54,8 @@ COMMON = 0.1
 LEAST_WEIGHT = 0.5
 _HASH_BITS, _BATCH = 50, 1 << 10
 _LEVELS = 1 << 16
+#: Counters for how common shingles are in large groups; shingles may share one, which costs time only.
+_COUNTERS = 1 << 20
 
 
 def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -183,7 +192,7 @@ def _linked(texts: pa.Array, sampler: WeightedSampler) -> np.ndarray:
     order = np.argsort(feature, kind="stable")
     feature, weight, owner = feature[order], np.sqrt(weight[order]), owner[order]
     common = np.zeros((n, n), np.float32)
-    width = max(256, (1 << 21) // max(n, 1))
+    width = min(max(256, (1 << 21) // max(n, 1)), int(feature[-1]) + 1 if len(feature) else 1)
     for low in range(0, int(feature[-1]) + 1 if len(feature) else 0, width):
         part = slice(*np.searchsorted(feature, (low, low + width)))
         block = np.zeros((n, width), np.float32)
@@ -241,6 +250,66 @@ def split_parts(dealt: DataFrame) -> DataFrame:
     return own.unionAll(pivots.select("node", F.xxhash64("part", "piece").alias("part"))).distinct()
 
 
+def shingle_counts(texts: DataFrame) -> np.ndarray:
+    """In how many of some texts the shingles of each counter occur."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(_COUNTERS, np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), _BATCH):
+                times += np.bincount((_bags(batch.column(0).slice(at, _BATCH))[1] % np.uint64(_COUNTERS)).astype(np.int64), minlength=_COUNTERS)
+        used = np.flatnonzero(times)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(times[used])], ["counter", "n"])
+    sums = texts.select("text").mapInArrow(count, "counter long, n long").groupBy("counter").agg(F.sum("n").alias("n")).toArrow()
+    out = np.zeros(_COUNTERS, np.int64)
+    out[sums.column("counter").to_numpy()] = sums.column("n").to_numpy()
+    return out
+
+
+def opening_shingles(texts: DataFrame, common: dict[int, float]) -> DataFrame:
+    """The rarest shingles (``key``) of each ``node``, of which any two texts that are linked share one."""
+    times = shingle_counts(texts)
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sampler = WeightedSampler(common)
+        for whole in batches:
+            for at in range(0, len(whole), _BATCH):
+                batch = whole.slice(at, _BATCH)
+                text, hashes, counts = _bags(batch.column(1))
+                often = times[(hashes % np.uint64(_COUNTERS)).astype(np.int64)]
+                order = np.lexsort((hashes, often, text))
+                text, hashes, often, weights = text[order], hashes[order], often[order], sampler.weights(hashes, counts)[order]
+                total = np.bincount(text, weights, len(batch))
+                before = np.cumsum(weights) - weights - (np.cumsum(total) - total)[text]
+                # Texts that share none of these have less than SIMILARITY of the weight of one in common.
+                opens = (before <= (1 - SIMILARITY + 1e-3) * total[text]) & (often > 1)
+                yield pa.RecordBatch.from_arrays([pa.array(hashes[opens].astype(np.int64)), batch.column(0).take(pa.array(text[opens]))], ["key", "node"])
+    return texts.select("node", "text").mapInArrow(choose, "key long, node long")
+
+
+def parts_left(opening: DataFrame, known: DataFrame, stored) -> DataFrame:
+    """``node, part`` rows in which any two texts meet that share an opening shingle and are in different classes of ``known``."""
+    placed = stored(opening.join(known, "node", "left").select("key", "node", F.coalesce("label", "node").alias("class")), "opening")
+    held = placed.groupBy("key").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("node")).alias("texts"),
+                                     F.min("class").alias("least"), F.max("class").alias("most")).filter("least != most")
+    # Shingles that the same texts share make one part.
+    chosen = stored(held.groupBy("texts", "n").agg(F.min("key").alias("key")).select("key", "n"), "shared")
+    members = placed.join(chosen, "key").withColumnRenamed("key", "part")
+    few = members.filter(F.col("n") <= GROUP_TEXTS).select("node", "part")
+    many = members.filter(F.col("n") > GROUP_TEXTS)
+    size = GROUP_TEXTS // 2
+    large = many.groupBy("part", "class").agg(F.count("*").alias("held")).filter(F.col("held") > size)
+    own = F.xxhash64("class", F.pmod(F.xxhash64("node"), F.ceil(F.col("held") / size)))
+    mixed_block = F.xxhash64(F.pmod(F.xxhash64("class"), F.ceil(2 * F.col("n") / size)))
+    blocks = stored(many.join(large, ["part", "class"], "left").select(
+        "part", "node", F.when(F.col("held").isNull(), mixed_block).otherwise(own).alias("block"),
+        F.when(F.col("held").isNotNull(), F.col("class")).alias("only")), "blocks")
+    names = blocks.select("part", "block", "only").distinct()
+    others = names.select("part", F.col("block").alias("other"), F.col("only").alias("other_only"))
+    pairs = names.join(others, "part").filter("block <= other and (only is null or other_only is null or only != other_only)")
+    pairs = pairs.select("part", F.xxhash64("part", "block", "other").alias("pair"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block"))
+    return few.unionAll(blocks.join(pairs, ["part", "block"]).select("node", F.col("pair").alias("part")))
+
+
 def classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``node`` and ``class_id`` of every row: the smallest id among documents that are linked."""
     spark, folder = docs.sparkSession, work_root(docs.sparkSession, "near-duplicates")
@@ -261,11 +330,21 @@ def classes(docs: DataFrame) -> DataFrame:
             "bands", lambda b, i: F.xxhash64("label", i, F.pmod(b, F.ceil(2 * F.col("n") / GROUP_TEXTS)))))).alias("part"))
     dealt = stored(split_parts(stored(dealt, "dealt")), "parts")
     texts = docs.select(F.xxhash64(whole_text(F.col("text"))).alias("node"), F.col("doc_id").cast("long").alias("doc_id"), whole_text(F.col("text")).alias("text"))
-    chosen = dealt.join(firsts, "node")
-    grouped = (texts.join(chosen, (texts["node"] == chosen["node"]) & texts["doc_id"].eqNullSafe(chosen["first"]))
-               .select("part", chosen["node"].alias("node"), "text").repartition("part").sortWithinPartitions("part", "node"))
-    links = stored(verify(grouped, common), "links").filter("node != root")
-    linked = components(links.select(F.col("node").alias("a"), F.col("root").alias("b")), f"{folder}/classes")
+
+    def with_text(rows: DataFrame) -> DataFrame:
+        chosen = rows.join(firsts, "node")
+        return texts.join(chosen, (texts["node"] == chosen["node"]) & texts["doc_id"].eqNullSafe(chosen["first"])).select(
+            *[chosen[c] for c in rows.columns], "text")
+
+    def links(parts: DataFrame, name: str) -> DataFrame:
+        grouped = with_text(parts).select("part", "node", "text").repartition("part").sortWithinPartitions("part", "node")
+        return stored(verify(grouped, common), name).filter("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    found = links(dealt, "links")
+    linked = components(found, f"{folder}/classes")
+    large = groups.join(sizes.filter(F.col("n") > GROUP_TEXTS), "label").select("node")
+    if not large.isEmpty():
+        left = parts_left(opening_shingles(with_text(large), common), linked, stored)
+        linked = components(found.unionAll(links(left, "links-left")), f"{folder}/all-classes")
     named = linked.join(firsts, "node")
     named = named.join(named.groupBy("label").agg(F.min("first").alias("class_id")), "label").select("node", "class_id")
     return signed.select("doc_id", "node").join(firsts, "node").join(named, "node", "left").select(

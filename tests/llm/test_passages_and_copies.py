@@ -82,6 +82,20 @@ def test_a_large_group_is_verified_in_pieces(spark, monkeypatch):
     assert pieces.groupBy("part").count().agg(F.max("count")).first()[0] < 80
 
 
+def test_a_large_family_on_one_template_loses_no_link(spark, monkeypatch):
+    """Pages share most of their text; every third one has a copy that is just alike enough."""
+    monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", 40)
+    monkeypatch.setattr(near_duplicates, "PIVOTS", 4)
+    template, texts = made_up(40, 450), []
+    for i in range(150):
+        own = made_up(1000 + i, 100).split()
+        texts.append((i, " ".join([template, *own])))
+        if i % 3 == 0:
+            texts.append((1000 + i, " ".join([template, *own[:70], *made_up(5000 + i, 30).split()])))
+    rows = near_duplicates.near_duplicate_classes(frame(spark, texts)).collect()
+    assert {r["doc_id"]: r["class_id"] for r in rows} == {i: i % 1000 for i, _ in texts}
+
+
 def test_one_document_of_each_class_stays(spark):
     docs = frame(spark, corpus())
     kept = near_duplicates.one_of_each(docs)
