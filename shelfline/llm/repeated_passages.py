@@ -12,7 +12,9 @@ an array of its own; arrays of equal rank merge into one of the next rank, so
 
 A scan finds runs that occur again as a whole, and runs that share their gram
 with other runs.  The latter are fetched from the texts and compared window by
-window, which settles exactly where a shared passage begins and ends.
+window, which settles exactly where a shared passage begins and ends.  Windows
+are hashed where their text is read and counted by hash, so that a passage that
+runs on differently in very many documents fills no task.
 
 Matches are of UTF-8 bytes and never cross documents.  NULL texts are empty,
 texts below ``LENGTH`` bytes keep everything, and repeated rows count as
@@ -45,6 +47,8 @@ _BACK = pow(_STEP, -1, 1 << 64)
 #: Bytes of text that are hashed together, but for longer documents.
 _PART = 1 << 21
 _FILES = 1 << 20
+#: Bytes of runs whose windows are hashed together: each window takes several times its bytes.
+_RUN_PART = 1 << 18
 ENTRIES = "gram long, run long, file int, start long, windows int, periodic boolean"
 REMOVED = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string"
 
@@ -183,41 +187,35 @@ class PassageIndex:
         whole = scanned.filter("times > 1").select("file", "start", "windows")
         one = F.min(F.struct("file", "start", "windows")).alias("at")
         compared = scanned.filter("mixed").groupBy("gram", "run").agg(one, F.max("times").alias("times")).select("gram", "times", "at.*")
-        return whole.unionAll(self._compare(self._fetch(compared)))
+        return whole.unionAll(self._compare(compared))
 
-    def _fetch(self, places: DataFrame) -> DataFrame:
-        """The bytes of runs, each task reading the texts of its files once."""
+    def _windows(self, places: DataFrame) -> DataFrame:
+        """The hash and place of each window of some runs, each task reading the texts of its files once."""
         texts = f"{self.folder}/texts"
 
         def fetch(number: int, rows: pa.Table) -> Iterator[pa.RecordBatch]:
-            start, windows = rows.column("start").to_numpy(), rows.column("windows").to_numpy()
+            start, windows, times = (rows.column(c).to_numpy() for c in ("start", "windows", "times"))
             for base, _, data, _ in _stored_texts(texts, number):
                 here = slice(*np.searchsorted(start, (base, base + len(data))))
-                pieces = [data[s - base:s - base + n + LENGTH - 1].tobytes() for s, n in zip(start[here], windows[here])]
-                part = rows.slice(here.start, here.stop - here.start).combine_chunks()
-                yield from part.append_column("bytes", pa.array(pieces, pa.binary())).to_batches()
-        kind = "gram long, times long, file int, start long, windows int, bytes binary"
-        return _by_file(places.select("gram", "times", "file", "start", "windows"), fetch, kind)
-
-    @staticmethod
-    def _compare(fetched: DataFrame) -> DataFrame:
+                parts = np.cumsum(windows[here].astype(np.int64) + LENGTH - 1) // _RUN_PART
+                for part in np.split(np.arange(here.start, here.stop), np.flatnonzero(np.diff(parts)) + 1):
+                    if len(part):
+                        run, place, found = _window_hashes(data, start[part] - base, windows[part].astype(np.int64))
+                        yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(times[part][run]),
+                                                          pa.array(np.full(len(run), number, np.int32)), pa.array(place + base)],
+                                                         ["window", "times", "file", "start"])
+        # A given number of tasks is kept: few rows come in, but very many windows go out.
+        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        return _by_file(places.select("times", "file", "start", "windows"), fetch, "window long, times long, file int, start long", tasks)
+
+    def _compare(self, places: DataFrame) -> DataFrame:
         """The stretches of runs with one place whose windows other runs, or other places of the run, have too."""
-        def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            held: list[pa.RecordBatch] = []
-            size = 0
-            for batch in batches:
-                grams = batch.column(0).to_numpy()
-                cut = int(np.searchsorted(grams, grams[-1])) if len(grams) else 0  # the last gram may go on
-                if cut or (held and len(grams) and held[-1].column(0)[-1].as_py() != grams[0]):
-                    if size > _PART or cut:
-                        yield _shared_windows([*held, batch.slice(0, cut)])
-                        held, size, batch = [], 0, batch.slice(cut)
-                held.append(batch)
-                size += batch.nbytes
-            if held:
-                yield _shared_windows(held)
-        ordered = fetched.repartition("gram").sortWithinPartitions("gram")
-        return ordered.mapInArrow(compare, "file int, start long, windows int")
+        shared = f"{self.folder}/shared-{uuid.uuid4().hex}"
+        (self._windows(places).groupBy("window").agg(F.sum("times").alias("n")).filter("n > 1").select("window")
+         .write.parquet(shared))
+        found = self._windows(places.filter("times = 1")).join(self.spark.read.parquet(shared), "window", "left_semi")
+        near = found.select("file", "start").repartition("file", F.floor(F.col("start") / _PART)).sortWithinPartitions("file", "start")
+        return near.mapInArrow(_stretches, "file int, start long, windows int")
 
     def cut(self) -> DataFrame:
         """Each document's sizes and a digest of what is left of it without repeated passages."""
@@ -246,24 +244,23 @@ class PassageIndex:
         return _by_file(self.repeats().unionAll(every), remove, REMOVED)
 
 
-def _shared_windows(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-    rows = pa.Table.from_batches(batches).combine_chunks()
-    windows, times = rows.column("windows").to_numpy().astype(np.int64), rows.column("times").to_numpy()
-    data = np.frombuffer(b"".join(rows.column("bytes").to_pylist()), np.uint8)
-    first = np.concatenate(([0], np.cumsum(windows + LENGTH - 1)))[:-1]
-    number = np.repeat(np.arange(len(windows)), windows)
-    offset = np.arange(len(number)) - np.repeat(np.cumsum(windows) - windows, windows)
-    found = Hashes(data).each(LENGTH)[first[number] + offset] if len(number) else np.empty(0, np.uint64)
-    _, same = np.unique(found, return_inverse=True)
-    shared = (np.bincount(same, times[number])[same] > 1) & (times[number] == 1)
-    begins = shared.copy()
-    begins[1:] &= ~shared[:-1] | (number[1:] != number[:-1])
-    ends = shared.copy()
-    ends[:-1] &= ~shared[1:] | (number[1:] != number[:-1])
-    low, high = np.flatnonzero(begins), np.flatnonzero(ends)
-    return pa.RecordBatch.from_arrays(
-        [pa.array(rows.column("file").to_numpy()[number[low]]), pa.array(rows.column("start").to_numpy()[number[low]] + offset[low]),
-         pa.array((high - low + 1).astype(np.int32))], ["file", "start", "windows"])
+def _window_hashes(data: np.ndarray, start: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of each window of some runs: the run's number, the window's place in ``data`` and its hash."""
+    sizes = windows + LENGTH - 1
+    hashes = Hashes(np.concatenate([data[s:s + n] for s, n in zip(start, sizes)])).each(LENGTH)
+    run = np.repeat(np.arange(len(windows)), windows)
+    offset = np.arange(len(run)) - np.repeat(np.cumsum(windows) - windows, windows)
+    return run, start[run] + offset, hashes[(np.cumsum(sizes) - sizes)[run] + offset]
+
+
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Neighbouring windows (``file``, ``start``, in order) as one stretch."""
+    for batch in batches:
+        file, start = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        if len(start):
+            low = np.concatenate(([0], np.flatnonzero((np.diff(start) != 1) | (np.diff(file) != 0)) + 1))
+            yield pa.RecordBatch.from_arrays([pa.array(file[low]), pa.array(start[low]), pa.array(np.diff(np.append(low, len(start))).astype(np.int32))],
+                                             ["file", "start", "windows"])
 
 
 def _stored_texts(folder: str, number: int) -> Iterator[tuple[int, list, np.ndarray, np.ndarray]]:
@@ -277,7 +274,7 @@ def _stored_texts(folder: str, number: int) -> Iterator[tuple[int, list, np.ndar
             base += len(data)
 
 
-def _by_file(rows: DataFrame, work, kind: str) -> DataFrame:
+def _by_file(rows: DataFrame, work, kind: str, tasks: int | None = None) -> DataFrame:
     """``work(file, its rows by start)`` for each file; a task holds the rows of one file."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -292,7 +289,8 @@ def _by_file(rows: DataFrame, work, kind: str) -> DataFrame:
                     held.append(batch.slice(low, high - low))
         if held:
             yield from work(held[-1].column("file")[0].as_py(), pa.Table.from_batches(held))
-    return rows.repartition("file").sortWithinPartitions("file", "start").mapInArrow(each, kind)
+    dealt = rows.repartition(tasks, "file") if tasks else rows.repartition("file")
+    return dealt.sortWithinPartitions("file", "start").mapInArrow(each, kind)
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

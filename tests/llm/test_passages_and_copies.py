@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -59,6 +60,17 @@ def test_batches_merge_and_find_the_same_passages(spark):
     assert sorted([tuple(r) for r in index.cut().collect()], key=str) == without_repeats(texts)
 
 
+def test_a_passage_that_runs_on_differently_everywhere(spark):
+    """A notice in every text: what goes between tasks are windows, so no row or task holds all texts around it."""
+    notice = made_up(50, 60)
+    texts = [(i, f"{made_up(2000 + i, 30)} {notice} {made_up(3000 + i, 30)}") for i in range(60)]
+    index = repeated_passages.PassageIndex(spark, work_root(spark, "notice"))
+    index.add(frame(spark, texts))
+    assert sorted([tuple(r) for r in index.cut().collect()], key=str) == without_repeats(texts)
+    plan = index.repeats()._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"hashpartitioning\(gram#\d+L?, \d+\)", plan)
+
+
 def test_near_duplicates_share_a_class(spark):
     rows = near_duplicates.near_duplicate_classes(frame(spark, corpus())).collect()
     classes = {r["doc_id"]: r["class_id"] for r in rows}
