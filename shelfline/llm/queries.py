@@ -43,13 +43,14 @@ def document_classes(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def corpus_token_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Documents and tokens by source, language and tokenizer, after repeated copies are taken off."""
+    """Documents and tokens by source, language and tokenizer; ``distinct_`` figures count each text once, for its lowest id."""
     work = work_root(spark, "token-counts")
     token_counts.count_tokens(_table(spark, folder, "documents"), tokenizer_file()).write.parquet(f"{work}/counted")
-    counted, ledger = spark.read.parquet(f"{work}/counted"), token_counts.TokenLedger(spark, f"{work}/ledger")
-    ledger.commit("documents", token_counts.changes(after=counted))
-    ledger.commit("repeated copies", token_counts.repeated_copies(counted))
-    return ledger.totals()
+    counted = spark.read.parquet(f"{work}/counted")
+    every, copies = (token_counts.TokenLedger(spark, f"{work}/{name}") for name in ("ledger", "copies"))
+    every.commit("documents", token_counts.changes(after=counted))
+    copies.commit("repeated copies", token_counts.repeated_copies(counted))
+    return token_counts.with_distinct(every.totals(), copies.totals())
 
 
 def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,14 @@ def repeated_copies(counted: DataFrame) -> DataFrame:
         *GROUP, (-F.col("extra")).alias("documents"), (-F.col("extra") * F.col("tokens")).alias("tokens"))
 
 
+def with_distinct(totals: DataFrame, copies: DataFrame) -> DataFrame:
+    """``totals`` with ``distinct_documents`` and ``distinct_tokens``: what is left after the changes in ``copies``."""
+    figures = ["documents", "tokens"]
+    both = totals.select(*GROUP, *figures, *[F.col(c).alias(f"distinct_{c}") for c in figures]).unionAll(
+        copies.select(*GROUP, *[F.lit(0).cast("long").alias(c) for c in figures], *[F.col(c).alias(f"distinct_{c}") for c in figures]))
+    return both.groupBy(*GROUP).agg(*[F.sum(c).alias(c) for c in both.columns[len(GROUP):]])
+
+
 class TokenLedger:
     """The batches stored in one folder."""
 

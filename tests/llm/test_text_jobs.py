@@ -7,10 +7,11 @@ import zlib
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfline.llm import mixing, packing, personal_data, token_counts, url_rules, warc
-from shelfline.llm.queries import URL_RULES, tokenizer_file
+from shelfline.llm.queries import URL_RULES, corpus_token_counts, tokenizer_file
 from shelfline.session import work_root
 
 DOCS = "doc_id long, text string, lang string, source string, n_chars long, tokens int"
@@ -59,6 +60,15 @@ def test_token_ledger(spark):
     assert total() == [(None, "en", 4, sum(sizes) - sizes[0] + 5)]
 
 
+def test_token_counts_hold_every_document(spark, tmp_path):
+    """A text that two sources hold counts for both, and once among distinct texts."""
+    rows = [(1, "one two three", "en", "a"), (2, "one two three", "en", "b"), (3, "one two three", "en", "b"), (4, "other", "en", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{tmp_path}/documents.parquet")
+    n, other = len(ids("one two three")), len(ids("other"))
+    got = {r["source"]: (r["documents"], r["tokens"], r["distinct_documents"], r["distinct_tokens"]) for r in corpus_token_counts(spark, str(tmp_path)).collect()}
+    assert got == {"a": (1, n, 1, n), "b": (2, 2 * n, 0, 0), None: (1, other, 1, other)}
+
+
 def test_patterns_and_masks(spark):
     text = "é mail a.b@c.example.org, x@y; 10.0.0.255 and 10.0.0.256 card 4111 1111-1111 1111 or 4111111111111112 call +1 (555) 010-9999 now"
     found = {k: [text[a:b] for a, b in s] for k, s in personal_data.pattern_spans(text).items()}
