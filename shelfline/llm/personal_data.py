@@ -7,7 +7,9 @@ or an ``@``; all other text is outside by definition, so leaving it out
 changes no result.  Every segment of up to ``MAX_PIECES`` pieces is scored by
 features of the whole segment for each kind, and dynamic programming chooses
 boundaries and kinds together.  The field is trained on what the patterns
-find in a bounded number of texts, partly rewritten in looser forms.
+find in a bounded number of texts, partly rewritten in looser forms.  These are
+the texts of lowest hash in the whole corpus, with a share for each kind, so
+that neither their order nor a kind's rarity keeps it from being learnt.
 
 A NULL text is empty and has no spans.  Spans are ``kind:start:end`` in code
 points, the end exclusive, by kind and then by start.
@@ -22,13 +24,15 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, functions as F
+from pyspark.sql import DataFrame, Window, functions as F
 
 KINDS = ["email", "ip", "card", "phone", "secret"]
 OUTSIDE = "outside"
 MAX_PIECES = 4
 #: Texts with digits that training runs are taken from, and the most runs used.
 MAX_TRAINING_TEXTS, MAX_TRAINING_RUNS = 1500, 1500
+#: Texts that are added for each kind, and the runs of each kind that are used before any others.
+KIND_TEXTS, KIND_RUNS = 200, 150
 EPOCHS, RATE = 8, 0.5
 
 _DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -37,6 +41,9 @@ _IP = re.compile(r"(?<![0-9])([0-9]++)\.([0-9]++)\.([0-9]++)\.([0-9]++)")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 _SECRET = re.compile(r"\b(?:token|secret|password|api_key) ?[=:] ?\"?([0-9A-Za-z+/_-]{16,})")
+#: What a text with each kind holds, for Spark's regular expressions.
+_HINTS = {"email": r"@[A-Za-z0-9-]++\.[A-Za-z0-9-]", "ip": r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", "card": r"[0-9](?:[ -]?[0-9]){15}",
+          "phone": r"\+[0-9][ ().0-9-]{6}", "secret": _SECRET.pattern}
 _DIGITS = re.compile(r"[0-9]")
 _TRIGGER = re.compile(r"[0-9@]")
 _SPACE = re.compile(r"\s")
@@ -229,20 +236,42 @@ def _looser(example: tuple[str, list[Span], dict[Span, str]]) -> tuple[str, list
     return text, [(a + start, b + start) for a, b in found], {(0, len(found) - 1): kind}
 
 
+def training_texts(docs: DataFrame) -> DataFrame:
+    """The ``text`` of lowest hash among all with a digit or ``@``, and among those that seem to hold each kind."""
+    text = F.col("text")
+    kinds = F.array_compact(F.array(F.lit(OUTSIDE), *[F.when(text.rlike(hint), k) for k, hint in _HINTS.items()]))
+    some = docs.filter(text.rlike("[0-9@]")).select("text", F.xxhash64("text").alias("hash"))
+    rank = F.row_number().over(Window.partitionBy("kind").orderBy("hash"))
+    chosen = (some.select("hash", F.explode(kinds).alias("kind")).distinct().withColumn("rank", rank)
+              .filter(F.col("rank") <= max(MAX_TRAINING_TEXTS, KIND_TEXTS))
+              .filter(F.col("rank") <= F.when(F.col("kind") == OUTSIDE, MAX_TRAINING_TEXTS).otherwise(KIND_TEXTS)))
+    return some.join(F.broadcast(chosen.select("hash").distinct()), "hash", "left_semi").select("text")
+
+
 def train_field(docs: DataFrame) -> SegmentField:
-    """A field trained on runs of at most ``MAX_TRAINING_TEXTS`` texts."""
+    """A field trained on runs of a bounded sample of all texts."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[str] = set()
         for batch in batches:
-            kept = [[text[max(0, run[0][0] - 12):run[-1][1]] for run in runs(text) if len(run) <= 12 and run[-1][1] - run[0][0] < 400][:8]
-                    for text in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([pa.array([x for texts in kept for x in texts], pa.string())], ["run"])
-    some = docs.filter(F.col("text").rlike("[0-9@]")).select("text").limit(MAX_TRAINING_TEXTS)
+            kept = []
+            for text in set(batch.column(0).to_pylist()) - seen:
+                seen.add(text)
+                held = dict.fromkeys([OUTSIDE, *KINDS], 0)
+                for number, run in enumerate(r for r in runs(text) if len(r) <= 12 and r[-1][1] - r[0][0] < 400):
+                    kinds = set(_example(text, run)[2].values())
+                    if number < 8 or any(held[k] < 8 for k in kinds):
+                        kept.append(text[max(0, run[0][0] - 12):run[-1][1]])
+                    for k in kinds:
+                        held[k] += 1
+            yield pa.RecordBatch.from_arrays([pa.array(kept, pa.string())], ["run"])
     examples = []
-    for text, in sorted(some.mapInArrow(cut, "run string").distinct().collect()):
+    for text, in sorted(training_texts(docs).mapInArrow(cut, "run string").distinct().collect()):
         for run in runs(text):
             examples.append(_example(text, run))
     examples.sort(key=lambda e: hashlib.md5(e[0].encode()).digest())
-    examples = examples[:MAX_TRAINING_RUNS]
+    first = {i for k in KINDS for i in [i for i, e in enumerate(examples) if k in e[2].values()][:KIND_RUNS]}
+    order = sorted(range(len(examples)), key=lambda i: i not in first)[:MAX_TRAINING_RUNS]
+    examples = [examples[i] for i in sorted(order)]
     return SegmentField().train(examples + [x for x in map(_looser, examples[::2]) if x])
 
 

@@ -94,6 +94,18 @@ def test_field_learns_what_patterns_miss(spark):
     assert "secret" in found(f'token = "{hashlib.sha1(b"new").hexdigest()}" end')
 
 
+def test_field_learns_a_kind_that_comes_late(spark, monkeypatch):
+    """Invented keys that only the last few texts hold."""
+    monkeypatch.setattr(personal_data, "MAX_TRAINING_TEXTS", 100)
+    key = lambda i: hashlib.sha1(bytes([i])).hexdigest()
+    texts = [f"item {i} of {i * 7}" for i in range(600)] + [f'token = "{key(i)}" end' for i in range(30)]
+    docs = frame(spark, texts).coalesce(1)
+    field = personal_data.train_field(docs)
+    text = f'token = "{key(99)}" end'
+    assert [text[a:b] for a, b in personal_data.all_spans(text, field)[1]["secret"]] == [key(99)]
+    assert personal_data.train_field(docs.orderBy(F.desc("doc_id"))).weights == field.weights
+
+
 def test_archives_round_trip(spark):
     same = "<p>equal page</p>" * 10
     pages = [(5, "http://a/é b", same), (3, None, same), (3, "http://c\n", same), (7, "http://d", "short"), (8, "http://e", "short"), (9, "http://f", None), (None, "http://g", "ü\r\n\r\n" * 40_000)]
