@@ -11,8 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfline.llm import (fingerprints, mixing, near_duplicates, packing, personal_data, quality_rules, repeated_passages,
-                           token_counts, url_rules, warc)
+from shelfline.llm import (fingerprints, mixing, near_duplicates, packing, personal_data, quality_rules, recompression,
+                           repeated_passages, token_counts, url_rules, warc)
 from shelfline.session import work_root
 
 #: The maintained rules of the crawl.
@@ -87,3 +87,8 @@ def mixture_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often each document should be taken for the token total of each kind to meet its weight."""
     labels = mixing.quality_domains(_table(spark, folder, "labels"))
     return mixing.mixing_rates(_table(spark, folder, "documents"), labels, DOMAIN_WEIGHTS)
+
+
+def earlier_passage_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without the passages that an earlier one has too."""
+    return recompression.remove_earlier_passages(_table(spark, folder, "documents"))
