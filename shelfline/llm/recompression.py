@@ -11,9 +11,11 @@ inside it, its edges apart.
 A window is owned by the high-level symbol in it with the least hash (by a word, if
 none fits, as in one word repeated).  Neighbouring windows of one owner form a
 run.  Windows can only be equal if their owners are, so symbols that one
-document alone has settle most text at once.  Equal runs are settled as a whole.  Where
-a symbol lies in different runs, the first document of each gives its windows,
-and these are compared one by one, by 128 bits of hashes in all.
+document alone has settle most text at once.  Equal runs are settled as a whole.
+Different runs of one symbol can share a window only if they agree on half of
+the words around it, left or right.  The first document of each run that agrees
+with another so far gives its windows, and these are compared one by one, by
+128 bits of hashes in all.
 
 Documents are told apart by ``doc_id`` and text; repeated rows get the same
 result and lose nothing to each other, nor do different texts of one id.
@@ -44,8 +46,9 @@ _PART = 1 << 21
 _RUN, _LEFT, _RIGHT, _STEP = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93, 0xCA5A826395121157, 0xA24BAED4963EE407))
 _BACK = np.uint64(pow(int(_STEP), -1, 1 << 64))
 _PLACE = np.uint64((1 << 26) - 1)
-RUNS = "symbol long, run long, id long, copy long, start int, windows int"
-WINDOWS = "symbol long, window long, id long, copy long, start int"
+#: ``left`` and ``right`` are hashes of the owner with half a window's other words on that side, if the run has so many.
+RUNS = "symbol long, run long, left int, right int, id long, copy int, start int, windows int"
+WINDOWS = "symbol long, window long, id long, copy int, start int"
 REMOVED = "doc_id long, n_words long, n_removed long, kept_sha256 string"
 
 
@@ -130,22 +133,36 @@ class Stretches:
 
 
 def owned_runs(words: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Of each run of windows in some texts: the owner's name, a hash of all its words, its first word and its windows."""
+    """The runs of windows in some texts: name of the owner, its first and last word, first word of the run and its windows."""
     text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
     start = np.flatnonzero(np.arange(len(words)) + WINDOW <= bounds[1:][text])
     if not len(start):
-        return np.empty(0, np.uint64), np.empty(0, np.uint64), start, start
+        return np.empty(0, np.uint64), start, start, start, start
     symbols = Symbols(words, bounds)
     plain = symbols.owners(start)
     for turn in range(ROUNDS):
         symbols.name_runs()
         symbols.name_pairs(turn)
     owner = symbols.owners(start)
-    name = np.where(owner >= 0, symbols.name[owner], words[plain])
+    name, begin, end = (np.where(owner >= 0, a[owner], b) for a, b in (
+        (symbols.name, words[plain]), (symbols.begin, plain), (symbols.end, plain)))
     owner = np.where(owner >= 0, owner, -1 - plain)
     head = np.flatnonzero(np.append(True, (owner[1:] != owner[:-1]) | (np.diff(start) != 1) | (np.diff(text[start]) != 0)))
-    windows = np.diff(np.append(head, len(start)))
-    return name[head], Stretches(words).of(start[head], windows + WINDOW - 1), start[head], windows
+    return name[head], begin[head], end[head], start[head], np.diff(np.append(head, len(start)))
+
+
+def _halves(stretches: Stretches, begin: np.ndarray, end: np.ndarray, start: np.ndarray, windows: np.ndarray) -> list[pa.Array]:
+    """Hashes of each run's owner with half of a window's other words before it, and after it; NULL where the run has fewer.
+
+    Each window of the run holds one of the two.
+    """
+    half = (WINDOW - (end - begin)) // 2
+    found = []
+    for first, last in ((begin - half, end), (begin, end + half)):
+        whole = (first >= start) & (last < start + windows + WINDOW - 1)
+        hashes = stretches.of(np.where(whole, first, begin), np.where(whole, last - first, end - begin) + 1)
+        found.append(pa.array((hashes >> np.uint64(32)).astype(np.uint32).view(np.int32), mask=~whole))
+    return found
 
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -158,20 +175,22 @@ def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = to
 
 
-def _table(columns: list[np.ndarray], kind: str) -> pa.RecordBatch:
+def _table(columns: list[np.ndarray | pa.Array], kind: str) -> pa.RecordBatch:
     kinds = {"long": np.int64, "int": np.int32}
     names, types = zip(*(c.split() for c in kind.split(", ")))
-    return pa.RecordBatch.from_arrays([pa.array(c.astype(kinds[t])) for c, t in zip(columns, types)], names=list(names))
+    return pa.RecordBatch.from_arrays([c if isinstance(c, pa.Array) else pa.array(c.astype(kinds[t])) for c, t in zip(columns, types)],
+                                      names=list(names))
 
 
 def _enter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The runs of all texts."""
     for part in _parts(batches):
         words, bounds = word_hashes(part.column("text"))
-        name, run, start, windows = owned_runs(words, bounds)
-        text = np.searchsorted(bounds, start, side="right") - 1
+        name, begin, end, start, windows = owned_runs(words, bounds)
+        stretches, text = Stretches(words), np.searchsorted(bounds, start, side="right") - 1
         ids, copies = (part.column(c).to_numpy()[text] for c in ("id", "copy"))
-        yield _table([name, run, ids, copies, start - bounds[text], windows], RUNS)
+        yield _table([name, stretches.of(start, windows + WINDOW - 1), *_halves(stretches, begin, end, start, windows), ids, copies,
+                      start - bounds[text], windows], RUNS)
 
 
 def _list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,19 +235,22 @@ def earlier_windows(docs: DataFrame, folder: str) -> DataFrame:
     def stored(rows: DataFrame, name: str) -> DataFrame:
         rows.write.parquet(f"{folder}/{name}")
         return spark.read.parquet(f"{folder}/{name}")
+
+    def in_several(rows: DataFrame, *keys: str) -> DataFrame:
+        """The keys that documents of different ids have, and the least of these ids."""
+        return rows.groupBy(*keys).agg(F.min("id").alias("earliest"), F.max("id").alias("last")).filter("last > earliest").drop("last")
     runs = stored(docs.select("id", "copy", "text").mapInArrow(_enter, RUNS), "runs")
+    runs = stored(runs.join(in_several(runs, "symbol").select("symbol"), "symbol"), "shared")
+    whole = runs.join(in_several(runs, "symbol", "run"), ["symbol", "run"]).filter("id > earliest").select("id", "copy", "start", "windows")
+
     place = F.struct("id", "copy", "start", "windows")
-    alike = stored(runs.groupBy("symbol", "run").agg(F.min(place).alias("first"), F.max("id").alias("last")), "alike")
-    repeated = alike.filter("last > first.id").select("symbol", "run", F.col("first.id").alias("earliest"))
-    whole = runs.join(repeated, ["symbol", "run"]).filter("id > earliest").select("id", "copy", "start", "windows")
-
-    shared = alike.groupBy("symbol").agg(F.count("*").alias("n"), F.min("first.id").alias("low"), F.max("first.id").alias("high"))
-    firsts = alike.join(shared.filter("n > 1 and low < high").select("symbol"), "symbol").select("symbol", "first.*")
-    windows = stored(docs.select("id", "copy", "text").join(_listed(firsts, "symbol", "start", "windows"), ["id", "copy"])
-                     .mapInArrow(_list_windows, WINDOWS), "windows")
-    met = (windows.groupBy("symbol", "window").agg(F.min("id").alias("earliest"), F.max("id").alias("last")).filter("last > earliest")
-           .drop("last"))
-    single = windows.join(met, ["symbol", "window"]).filter("id > earliest").select("id", "copy", "start", F.lit(1).alias("windows"))
+    firsts = runs.groupBy("symbol", "run").agg(F.min(place).alias("first"), F.array(F.min("left"), F.min("right")).alias("halves"))
+    halves = stored(firsts.select("symbol", F.explode("halves").alias("half"), "first.*").filter("half is not null"), "halves")
+    agreeing = halves.join(in_several(halves, "symbol", "half"), ["symbol", "half"]).select("symbol", "id", "copy", "start", "windows")
+    listed = stored(_listed(agreeing.distinct(), "symbol", "start", "windows"), "listed")
+    windows = docs.join(listed, ["id", "copy"]).select("id", "copy", "text", "runs").mapInArrow(_list_windows, WINDOWS)
+    single = (windows.join(in_several(windows, "symbol", "window"), ["symbol", "window"]).filter("id > earliest")
+              .select("id", "copy", "start", F.lit(1).alias("windows")))
     return whole.unionAll(single)
 
 
@@ -240,6 +262,6 @@ def remove_earlier_passages(docs: DataFrame) -> DataFrame:
     """
     text = whole_text(F.col("text"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST)).alias("id"),
-                       F.xxhash64(text).alias("copy"), text.alias("text"))
+                       F.shiftright(F.xxhash64(text), 32).cast("int").alias("copy"), text.alias("text"))
     found = _listed(earlier_windows(docs, work_root(docs.sparkSession, "recompression")), "start", "windows")
     return docs.join(found, ["id", "copy"], "left").select("doc_id", "text", "runs").mapInArrow(_cut, REMOVED)

@@ -69,6 +69,6 @@ def test_equal_windows_have_equal_owners():
         window = made_up(seed, 50, 2 + seed % 40)
         texts = [window, *(f"{made_up(seed + k, k, 9)} {window} {made_up(seed - k, 31 - k, 9)}" for k in range(1, 30, 4))]
         words, bounds = word_hashes(pa.array(texts))
-        name, _, start, windows = recompression.owned_runs(words, bounds)
+        name, _, _, start, _ = recompression.owned_runs(words, bounds)
         at = [int(bounds[i] + len(t.split(window)[0].split())) for i, t in enumerate(texts)]
         assert len({int(name[np.searchsorted(start, a, side="right") - 1]) for a in at}) == 1
