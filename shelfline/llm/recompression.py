@@ -239,14 +239,18 @@ def earlier_windows(docs: DataFrame, folder: str) -> DataFrame:
     def in_several(rows: DataFrame, *keys: str) -> DataFrame:
         """The keys that documents of different ids have, and the least of these ids."""
         return rows.groupBy(*keys).agg(F.min("id").alias("earliest"), F.max("id").alias("last")).filter("last > earliest").drop("last")
+
+    # Keys are stored before they are joined, as Spark splits a frequent key over tasks only where both sides come as they are.
     runs = stored(docs.select("id", "copy", "text").mapInArrow(_enter, RUNS), "runs")
-    runs = stored(runs.join(in_several(runs, "symbol").select("symbol"), "symbol"), "shared")
-    whole = runs.join(in_several(runs, "symbol", "run"), ["symbol", "run"]).filter("id > earliest").select("id", "copy", "start", "windows")
+    runs = stored(runs.join(stored(in_several(runs, "symbol").select("symbol"), "symbols"), "symbol"), "shared")
+    whole = (runs.join(stored(in_several(runs, "symbol", "run"), "repeated"), ["symbol", "run"]).filter("id > earliest")
+             .select("id", "copy", "start", "windows"))
 
     place = F.struct("id", "copy", "start", "windows")
     firsts = runs.groupBy("symbol", "run").agg(F.min(place).alias("first"), F.array(F.min("left"), F.min("right")).alias("halves"))
     halves = stored(firsts.select("symbol", F.explode("halves").alias("half"), "first.*").filter("half is not null"), "halves")
-    agreeing = halves.join(in_several(halves, "symbol", "half"), ["symbol", "half"]).select("symbol", "id", "copy", "start", "windows")
+    agreeing = (halves.join(stored(in_several(halves, "symbol", "half"), "agreeing"), ["symbol", "half"])
+                .select("symbol", "id", "copy", "start", "windows"))
     listed = stored(_listed(agreeing.distinct(), "symbol", "start", "windows"), "listed")
     windows = docs.join(listed, ["id", "copy"]).select("id", "copy", "text", "runs").mapInArrow(_list_windows, WINDOWS)
     single = (windows.join(in_several(windows, "symbol", "window"), ["symbol", "window"]).filter("id > earliest")
