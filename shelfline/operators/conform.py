@@ -75,19 +75,25 @@ def latest_orders(orders: DataFrame) -> DataFrame:
     return latest_by_key(orders, ["order_id"])
 
 
-def silver_order_items(raw: DataFrame, orders: DataFrame) -> DataFrame:
-    """Current line versions, with net amount, joined to every cleaned order row for its day."""
+def order_lines(raw: DataFrame) -> DataFrame:
+    """Current line versions with their net amount, whether their order is known or not."""
     cur = latest_by_key(require_key(raw, "order_item_id"), ["order_item_id"])
     discount = F.coalesce(F.col("line_discount"), zero_money())
-    lines = cur.select(
+    return cur.select(
         "order_item_id", "order_id", "product_id", "quantity", "unit_price",
         discount.alias("line_discount"),
         (F.col("quantity") * F.col("unit_price") - discount).try_cast("decimal(12,2)").alias("net_line_amount"),
         "updated_at")
-    order_days = orders.select("order_id", "order_date")
-    return lines.join(order_days, "order_id", "inner").select(
-        "order_item_id", "order_id", "product_id", "quantity", "unit_price", "line_discount",
-        "net_line_amount", "updated_at", "order_date")
+
+
+def lines_of_orders(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """The lines once for every cleaned row of their order, with its day."""
+    return lines.join(orders.select("order_id", "order_date"), "order_id", "inner").select(*lines.columns, "order_date")
+
+
+def silver_order_items(raw: DataFrame, orders: DataFrame) -> DataFrame:
+    """Current line versions, with net amount, joined to every cleaned order row for its day."""
+    return lines_of_orders(order_lines(raw), orders)
 
 
 def silver_payments(raw: DataFrame) -> DataFrame:

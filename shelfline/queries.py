@@ -10,7 +10,7 @@ current time, or the one that the environment variable ``SHELFLINE_AS_OF`` fixes
 
 from __future__ import annotations
 
-from datetime import timedelta
+from datetime import timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -315,6 +315,15 @@ def delimited_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
     return read_delimited(spark, path, schemas.RAW_CUSTOMERS)
 
 
+def incremental_batch_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the extracts as they stood eight days ago, merge each later day's changes, and count the rows by table and day."""
+    from shelfline.plans import changes
+    lay, warehouse = _layers(spark, folder), Warehouse(work_root(spark, "changes"))
+    since = (run_clock().astimezone(timezone.utc) - timedelta(days=8)).date()
+    changes.refresh_day_by_day(spark, lambda name: lay.raw(f"raw_{name}"), warehouse, since)
+    return changes.rows_by_day(spark, warehouse)
+
+
 def incremental_silver_events(spark: SparkSession, folder: str) -> DataFrame:
     """Clean the raw events one ingest day at a time and return the final clean table."""
     from shelfline.plans.incremental import EventTables, run_incremental

@@ -658,3 +658,14 @@ SELECT product_a, product_b, t.n AS orders_together, a.n AS orders_a, b.n AS ord
   CAST(t.n AS DOUBLE) * (SELECT count(DISTINCT order_id) FROM l) / (CAST(a.n AS DOUBLE) * b.n) AS lift
 FROM t JOIN s a ON a.product_id = product_a JOIN s b ON b.product_id = product_b
 """
+
+# --- incremental refresh -----------------------------------------------------
+
+INCREMENTAL_BATCH_REFRESH = f"WITH {_SILVER}, {_MARTS}\n" + "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS tbl, {day} AS day, count(*) AS row_count FROM {table} GROUP BY {day}" for name, table, day in (
+        ("customers", "silver_customers", "CAST(NULL AS VARCHAR)"), ("stores", "silver_stores", "CAST(NULL AS VARCHAR)"),
+        ("products", "silver_products", "CAST(NULL AS VARCHAR)"), ("orders", "silver_orders", "order_date"),
+        ("order_items", "silver_order_items", "order_date"), ("payments", "silver_payments", "payment_date"),
+        ("fulfillment_events", "silver_fulfillment_events", "event_date"),
+        ("inventory_snapshots", "silver_inventory_snapshots", "snapshot_date"),
+        ("daily_store_revenue", "daily_store_revenue", "order_date"), ("payment_health", "payment_health", "payment_date")))

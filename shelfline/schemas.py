@@ -109,6 +109,11 @@ INVENTORY_SNAPSHOTS = struct(*[(f.name, f.dataType) for f in RAW_INVENTORY_SNAPS
 DATA_QUALITY_SUMMARY = struct(
     ("layer", S), ("source_table", S), ("check_name", S), ("check_type", S), ("bad_rows", L),
     ("total_rows", L), ("checked_at", TS), ("run_date", S))
+DAILY_STORE_REVENUE = struct(
+    ("store_id", I), ("store_name", S), ("country_code", S), ("order_count", L), ("cancelled_count", L),
+    ("gross_revenue", money(14)), ("total_discount", money(14)), ("net_revenue", money(14)), ("avg_order_value", money()),
+    ("order_date", S))
+PAYMENT_HEALTH = struct(("payment_method", S), ("payment_status", S), ("payment_count", L), ("total_amount", money(14)), ("payment_date", S))
 DIGITAL_FUNNEL_DAILY = struct(
     ("channel", S), ("sessions_viewed", L), ("sessions_cart", L), ("sessions_checkout", L),
     ("sessions_confirmed", L), ("view_to_cart_rate", T.DecimalType(5, 4)),
