@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F, types as T
 from shelfline import schemas
 from shelfline.layers import EVENT_TABLES, Layers
 from shelfline.operators import quality
+from shelfline.session import run_clock
 from shelfline.sources.tables import overwrite_partitions, overwrite_table, read_table, rebuild_partitioned
 from shelfline.streaming import landing
 
@@ -145,7 +146,8 @@ def full_refresh(spark: SparkSession, records: DataFrame, folder: str, warehouse
     built, so each mart is computed from what was stored, and the lineage of
     the later steps starts at the written files rather than the raw inputs.
     """
-    landing.land_records(records, warehouse.bronze_events, warehouse.landing_checkpoint)
+    as_of = run_clock(as_of)
+    landing.land_records(records, warehouse.bronze_events, warehouse.landing_checkpoint, as_of)
     landed = landing.read_bronze(spark, warehouse.bronze_events)
     lay = Layers(spark, folder, as_of, raw_events=landed)
 

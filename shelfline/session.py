@@ -25,6 +25,8 @@ _SESSION_SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "static",
+    # Tables have a folder per day: a few tasks list them all, not one task each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "16",
     "spark.sql.parquet.compression.codec": "snappy",
 }
 

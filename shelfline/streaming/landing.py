@@ -37,10 +37,10 @@ def exported_records(spark: SparkSession, path: str, max_files_per_trigger: int
     return reader.parquet(path)
 
 
-def land_records(records: DataFrame, bronze_path: str, checkpoint: str) -> None:
-    """Append every new record to the raw event layer, stamped with the micro-batch time; days are UTC days."""
+def land_records(records: DataFrame, bronze_path: str, checkpoint: str, ingested_at=None) -> None:
+    """Append every new record to the raw event layer, stamped with ``ingested_at`` or else the micro-batch time; days are UTC days."""
     apply_settings(records.sparkSession)
-    append_parquet(bronze_envelope(records), bronze_path, checkpoint, partition_by=("ingest_date",))
+    append_parquet(bronze_envelope(records, ingested_at), bronze_path, checkpoint, partition_by=("ingest_date",))
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:

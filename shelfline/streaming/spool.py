@@ -18,11 +18,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfline.functions import session_key, utc_day
+from shelfline.session import apply_settings
 from shelfline.streaming.runner import append_parquet, run_available
 
 #: Suffix of spool files that are still being written.
 IN_PROGRESS_SUFFIX = ".tmp"
 
+#: How records are sent to the event log unless the caller says otherwise: safely, compressed and in batches.
+PRODUCER_SETTINGS = {"kafka.acks": "all", "kafka.compression.type": "snappy", "kafka.linger.ms": "20"}
+
 LINE_COLUMNS = ("source_file", "line_number", "record_key", "record_value")
 LANDED_LINE_COLUMNS = ("source_file", "line_number", "kafka_key", "raw_payload", "ingested_at", "ingest_date")
 
@@ -65,13 +69,14 @@ def publish_spool(spark: SparkSession, spool_dir: str, topic_path: str, checkpoi
     """Publish every line of newly completed spool files under its session key.
 
     With ``kafka_options`` (``kafka.bootstrap.servers``, ``topic``) records go
-    to the event log; otherwise ``topic_path`` is a Parquet folder acting as
+    to the event log, with ``PRODUCER_SETTINGS`` where they say nothing else; otherwise ``topic_path`` is a Parquet folder acting as
     the topic, written through the exactly-once file sink.
     """
+    apply_settings(spark)
     records = spool_records(spark, spool_dir, max_files_per_trigger)
     if kafka_options:
         out = records.select(F.col("record_key").alias("key"), F.col("record_value").alias("value"))
-        run_available(out.writeStream.format("kafka").options(**kafka_options), checkpoint)
+        run_available(out.writeStream.format("kafka").options(**PRODUCER_SETTINGS | kafka_options), checkpoint)
     else:
         append_parquet(records, topic_path, checkpoint)
 
@@ -87,6 +92,7 @@ def landed_lines(records: DataFrame) -> DataFrame:
 def land_spool(spark: SparkSession, spool_dir: str, bronze_path: str, checkpoint: str,
                max_files_per_trigger: int | None = None) -> None:
     """Spool files straight into the raw event layer, each file once, partitioned by ingest day."""
+    apply_settings(spark)
     append_parquet(landed_lines(spool_records(spark, spool_dir, max_files_per_trigger)), bronze_path, checkpoint,
                    partition_by=("ingest_date",))
 
@@ -94,5 +100,6 @@ def land_spool(spark: SparkSession, spool_dir: str, bronze_path: str, checkpoint
 def land_published(spark: SparkSession, topic_path: str, bronze_path: str, checkpoint: str) -> None:
     """Land records of a Parquet-folder topic into the raw event layer, each record once."""
     from shelfline.schemas import SPOOL_RECORDS
+    apply_settings(spark)
     records = spark.readStream.schema(SPOOL_RECORDS).parquet(topic_path)
     append_parquet(landed_lines(records), bronze_path, checkpoint, partition_by=("ingest_date",))

@@ -13,6 +13,7 @@ from shelfline.operators import events
 from shelfline.plans.refresh import write_table
 from shelfline.session import CLOCK_VARIABLE, run_clock
 from shelfline.sources.tables import rebuild_partitioned
+from shelfline.streaming import landing, spool
 
 
 def raw_events(spark, payloads):
@@ -45,6 +46,32 @@ def test_numbers_count_as_written(spark, customer, read):
     assert (row["event_id"], row["customer_id"], row["reject_reason"]) == ("a", read, "INVALID_EVENT_TYPE")
 
 
+@pytest.mark.parametrize("event_id", ["1e3", "1.10", "-0.50", "12345678901234567890123"])
+def test_a_bare_number_stays_as_written(spark, event_id):
+    payload = f'{{"event_id":{event_id},"customer_id":12345678901234567.5,"session_id": 7.0 }}'
+    row = events.validate_events(raw_events(spark, [payload]), run_clock()).first()
+    assert (row["event_id"], row["customer_id"], row["session_id"]) == (event_id, 12345678901234567, "7.0")
+
+
+def test_landed_records_carry_the_given_time_and_its_utc_day(spark, tmp_path):
+    """The session's zone is changed on purpose; the job pins UTC."""
+    at = dt.datetime(2026, 11, 30, 23, 30, tzinfo=dt.timezone.utc)
+    spark.createDataFrame([(b"k", b"v", "t", 0, 1, at)], schemas.EVENT_LOG_RECORD).write.parquet(f"{tmp_path}/log")
+    (tmp_path / "spool").mkdir()
+    (tmp_path / "spool" / "a.json").write_text("{}\n")
+    spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+    try:
+        landing.land_records(landing.exported_records(spark, f"{tmp_path}/log"), f"{tmp_path}/bronze", f"{tmp_path}/_landed", at)
+        spark.conf.set("spark.sql.session.timeZone", "Pacific/Kiritimati")
+        spool.land_spool(spark, f"{tmp_path}/spool", f"{tmp_path}/lines", f"{tmp_path}/_lines")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    row = landing.read_bronze(spark, f"{tmp_path}/bronze").first()
+    assert (row["ingest_date"], row["ingested_at"]) == ("2026-11-30", at.astimezone().replace(tzinfo=None))
+    line = spark.read.parquet(f"{tmp_path}/lines").select(F.col("ingest_date").cast("string"), F.date_format("ingested_at", "yyyy-MM-dd")).first()
+    assert line[0] == line[1]
+
+
 def test_a_large_day_has_several_writers(spark):
     path = os.path.join(tempfile.mkdtemp(prefix="writers-"), "t")
     rows = spark.range(200_000, numPartitions=8).select("id", F.sha2(F.col("id").cast("string"), 256).alias("text"), F.lit("2026-11-02").alias("day"))
