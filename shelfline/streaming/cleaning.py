@@ -1,36 +1,38 @@
 """Streaming event cleaning and the live channel funnel.
 
-Both jobs use ``foreachBatch`` so that every micro-batch runs the same
-DataFrame transforms as the batch jobs, and both keep their state in
-ordinary Parquet tables instead of an in-memory state store:
-
-* Cleaning remembers every clean event id for all history (no watermark,
-  so late copies are never dropped and never cleaned twice).  A batch's
-  valid rows are deduplicated among themselves, then anti-joined against
-  the ids already clean.  Raw rows must arrive in ingest-time order, in
-  batches that never split rows with equal ``ingested_at``, so that a copy
-  in an earlier batch always wins, exactly as in the batch cleaning.
-* The funnel keeps one row per (channel, event day, session) with the
-  stages reached; each batch adds its sessions and recomputes only the
-  event days it touched, so a day receiving events long after it ended is
-  simply recomputed, never closed.
+Both jobs let Spark remember what they have seen, in a state store on disk
+that is kept with the checkpoint: the ids of valid events, and the sessions
+that reached each stage of the funnel.  The store has no time limit, so late
+copies are never dropped and nothing is ever new twice.
+
+* A cleaning batch holds its raw events and, beside them, the event ids that
+  are new with it.  The first valid copy of a new id is clean; all other valid
+  events are duplicates.  No batch reads the events of earlier ones.  Raw
+  rows must arrive in ingest-time order, in batches that never split rows with
+  equal ``ingested_at``, so that a copy in an earlier batch always wins, exactly
+  as in the batch cleaning.
+* A funnel batch holds only what is new: a session that reaches a stage of its
+  day for the first time.  These changes are counted and added to the days'
+  totals, late events included; no day is ever counted anew.
 
 Every output is partitioned by the micro-batch id (``_batch``) and a batch
-overwrites only its own partitions, so a batch replayed after a failure
-replaces its earlier partial output and the results stay exactly-once.
+overwrites only its own partitions.  A batch that is repeated after a failure
+finds the state as it was before it and replaces its partial output, so results
+stay exactly-once.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfline import schemas
-from shelfline.session import apply_settings
+from shelfline.session import apply_settings, session_settings
 from shelfline.operators import events, marts
 from shelfline.sources.tables import read_table_or_empty
-from shelfline.streaming.runner import run_available
+from shelfline.streaming.runner import STATE_PARTS, run_available, state_on_disk
 
 BATCH = "_batch"
 
@@ -74,39 +76,41 @@ class StreamEventTables:
             *schemas.APP_EVENTS_DUPLICATES.names)
 
 
-def clean_batch(spark: SparkSession, raw: DataFrame, batch_id: int, tables: StreamEventTables, as_of=None) -> None:
-    """Validate and deduplicate one micro-batch of raw events against all clean history."""
-    tagged = events.validate_events(raw, as_of).persist()
-    try:
-        stamp = F.lit(batch_id).cast("bigint").alias(BATCH)
-        _write_batch(events.event_rejects(tagged).select("*", stamp), tables.rejects)
+def with_new_ids(tagged_stream: DataFrame) -> DataFrame:
+    """The stream's events and, as rows with nothing else, each valid event id in the batch in which it first comes."""
+    new = tagged_stream.where("reject_reason is null").select("event_id").dropDuplicates(["event_id"]).withColumn("_new", F.lit(True))
+    return tagged_stream.withColumn("_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+
 
-        # Ids cleaned by earlier batches; a partial earlier try of this batch does not count.
-        known = tables.read_clean(spark, with_batch=True).where(F.col(BATCH) < batch_id).select(
-            "event_id", F.lit(True).alias("_known"))
-        first = events.clean_events(tagged).join(known, "event_id", "left").persist()
+def clean_batch(batch: DataFrame, batch_id: int, tables: StreamEventTables) -> None:
+    """File one micro-batch of events, given together with its new ids."""
+    # Kept because each reading of a streamed batch would run its state store again.
+    batch = batch.persist(StorageLevel.DISK_ONLY)
+    try:
+        tagged, new = batch.where("not _new").drop("_new"), batch.where("_new").select("event_id", F.lit(False).alias("_known"))
+        rows = events.sort_out(tagged, lambda first: first.join(new, "event_id", "left").fillna(True, ["_known"]))
+        rows = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).persist(StorageLevel.DISK_ONLY)
         try:
-            already_clean = first.where("_known").select(
-                *[c for c in schemas.APP_EVENTS_DUPLICATES.names if c != "ingest_date"],
-                F.date_format("ingested_at", "yyyy-MM-dd").alias("ingest_date"))
-            _write_batch(events.event_duplicates(tagged).unionByName(already_clean).select("*", stamp), tables.duplicates)
-            _write_batch(first.where("_known is null").select(*schemas.APP_EVENTS.names, stamp), tables.clean)
+            for outcome, path, schema in ((events.REJECTED, tables.rejects, schemas.APP_EVENTS_REJECTS), (events.CLEAN, tables.clean, schemas.APP_EVENTS),
+                                          (events.DUPLICATE, tables.duplicates, schemas.APP_EVENTS_DUPLICATES)):
+                _write_batch(rows.where(F.col("outcome") == outcome).select(*schema.names, BATCH), path)
         finally:
-            first.unpersist()
+            rows.unpersist()
     finally:
-        tagged.unpersist()
+        batch.unpersist()
 
 
 def clean_event_stream(raw_stream: DataFrame, tables: StreamEventTables, checkpoint: str, as_of=None,
-                       available_now: bool = True):
-    """Run the streaming cleaning; with ``available_now`` it drains the input and stops."""
+                       available_now: bool = True, parts: int = STATE_PARTS):
+    """Run the streaming cleaning; with ``available_now`` it drains the input and stops.
+
+    A large log wants more ``parts`` of state: about one for each 20 million ids.
+    """
     spark = raw_stream.sparkSession
     apply_settings(spark)
-
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        clean_batch(spark, batch, batch_id, tables, as_of)
-
-    return run_available(raw_stream.writeStream.foreachBatch(on_batch), checkpoint, available_now)
+    with session_settings(spark, state_on_disk(parts)):
+        stream = with_new_ids(events.validate_events(raw_stream, as_of))
+        return run_available(stream.writeStream.foreachBatch(lambda batch, number: clean_batch(batch, number, tables)), checkpoint, available_now)
 
 
 def clean_event_source(spark: SparkSession, tables: StreamEventTables,
@@ -121,12 +125,12 @@ def clean_event_source(spark: SparkSession, tables: StreamEventTables,
 
 @dataclass(frozen=True)
 class FunnelTables:
-    """Folders of the live funnel: per-session stage flags and the funnel itself."""
+    """Folders of the live funnel: each batch's changes by day, and the funnel itself."""
     root: str
 
     @property
-    def sessions(self) -> str:
-        return f"{self.root}/funnel_sessions"
+    def changes(self) -> str:
+        return f"{self.root}/funnel_changes"
 
     @property
     def funnel(self) -> str:
@@ -137,38 +141,39 @@ class FunnelTables:
             *schemas.DIGITAL_FUNNEL_DAILY.names)
 
 
-SESSION_FLAGS = schemas.struct(("channel", schemas.S), ("session_id", schemas.S),
-                               *[(stage, schemas.I) for stage, _ in marts.FUNNEL_STAGES],
-                               ("event_date", schemas.S), (BATCH, schemas.L))
+#: One row per channel and day that a batch touched: how many sessions reached each stage with it.
+FUNNEL_CHANGES = schemas.struct(("channel", schemas.S), *[(stage, schemas.L) for stage, _ in marts.FUNNEL_STAGES],
+                                ("event_date", schemas.S), (BATCH, schemas.L))
 
 
-def funnel_batch(spark: SparkSession, clean: DataFrame, batch_id: int, tables: FunnelTables) -> None:
-    """Add one batch of clean events to the session flags and recompute the days it touched."""
-    stages = marts.session_stages(clean).select(
-        "channel", "session_id", *[s for s, _ in marts.FUNNEL_STAGES], "event_date",
-        F.lit(batch_id).cast("bigint").alias(BATCH)).persist()
-    try:
-        _write_batch(stages, tables.sessions, ("event_date", BATCH))
-        touched = [r.event_date for r in stages.select("event_date").distinct().collect()]
-    finally:
-        stages.unpersist()
-    if not touched:
-        return
-    # Only the touched days are read (partition pruning) and rewritten; a batch
-    # touches at most the days of its own events, a bounded list.
-    stored = read_table_or_empty(spark, tables.sessions, SESSION_FLAGS).where(
-        F.col("event_date").isin(touched) & (F.col(BATCH) <= batch_id))
-    sessions = stored.groupBy("channel", "event_date", "session_id").agg(
-        *[F.max(s).alias(s) for s, _ in marts.FUNNEL_STAGES])
-    funnel = marts.funnel_from_counts(marts.funnel_counts(sessions))
-    _write_batch(funnel, tables.funnel, ("event_date",))
-
-
-def funnel_stream(clean_stream: DataFrame, tables: FunnelTables, checkpoint: str, available_now: bool = True):
-    """Keep the daily channel funnel current from a stream of clean events."""
-    spark = clean_stream.sparkSession
+def new_in_funnel(clean_stream: DataFrame) -> DataFrame:
+    """Each session's first event at each stage of a channel and day, and each channel and day once without a stage."""
+    stage = F.create_map(*[F.lit(text) for name, event_type in marts.FUNNEL_STAGES for text in (event_type, name)])[F.col("event_type")]
+    reached = F.struct(F.when(F.col("session_id").isNotNull(), stage).alias("stage"), "session_id")
+    none = F.struct(F.lit(None).cast("string").alias("stage"), F.lit(None).cast("string").alias("session_id"))
+    steps = clean_stream.select("channel", "event_date", F.explode(F.array(none, F.when(reached.stage.isNotNull(), reached))).alias("_step"))
+    return (steps.where("_step is not null").select("channel", "event_date", "_step.*")
+            .dropDuplicates(["channel", "event_date", "stage", "session_id"]))
+
+
+def funnel_batch(new: DataFrame, batch_id: int, tables: FunnelTables) -> None:
+    """Store what one batch adds and bring the totals of its days up to date."""
+    spark = new.sparkSession
+    stages = [stage for stage, _ in marts.FUNNEL_STAGES]
+    counts = new.groupBy("channel", "event_date").agg(*[F.count(F.when(F.col("stage") == s, 1)).alias(s) for s in stages])
+    _write_batch(counts.withColumn(BATCH, F.lit(batch_id).cast("bigint")), tables.changes, ("event_date", BATCH))
+    stored = read_table_or_empty(spark, tables.changes, FUNNEL_CHANGES).where(F.col(BATCH) <= batch_id)
+    # At most the days of the batch's own events, a bounded list.
+    touched = [r.event_date for r in stored.where(F.col(BATCH) == batch_id).select("event_date").distinct().collect()]
+    if touched:
+        totals = stored.where(F.col("event_date").isin(touched)).groupBy("channel", "event_date").agg(*[F.sum(s).alias(s) for s in stages])
+        _write_batch(marts.funnel_from_counts(totals), tables.funnel, ("event_date",))
 
-    def on_batch(batch: DataFrame, batch_id: int) -> None:
-        funnel_batch(spark, batch, batch_id, tables)
 
-    return run_available(clean_stream.writeStream.foreachBatch(on_batch), checkpoint, available_now)
+def funnel_stream(clean_stream: DataFrame, tables: FunnelTables, checkpoint: str, available_now: bool = True, parts: int = STATE_PARTS):
+    """Keep the daily channel funnel current from a stream of clean events."""
+    spark = clean_stream.sparkSession
+    apply_settings(spark)
+    with session_settings(spark, state_on_disk(parts)):
+        return run_available(new_in_funnel(clean_stream).writeStream.foreachBatch(lambda batch, number: funnel_batch(batch, number, tables)),
+                             checkpoint, available_now)

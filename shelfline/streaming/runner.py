@@ -7,6 +7,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+#: Parts of a stream's state, each a store of its own that every batch opens; a stream keeps the number it began with.
+STATE_PARTS = 8
+
+
+def state_on_disk(parts: int = STATE_PARTS) -> dict[str, object]:
+    """Settings that keep a stream's state on the executors' disks, and its changes in the checkpoint."""
+    return {"spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+            "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true", "spark.sql.shuffle.partitions": parts}
+
 
 def run_available(writer, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Run a configured ``DataStreamWriter`` with a checkpoint.

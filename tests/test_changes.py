@@ -12,7 +12,7 @@ from shelfline.layers import Layers
 from shelfline.plans import changes
 from shelfline.plans.refresh import Warehouse
 from shelfline.session import run_clock, work_root
-from tests.conftest import assert_same_rows, data_dir
+from tests.conftest import assert_same_rows, data_dir, duck_views
 
 #: ``payment_health`` adds up tied versions too and is compared by its counts.
 TABLES = [name for name in changes.SCHEMAS if name not in (changes.WAITING, "payment_health")]
@@ -22,9 +22,9 @@ def same(a, b):
     return a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
-def test_counts_match_reference_sql(spark, duck):
-    rel = duck.sql(queries_sql.INCREMENTAL_BATCH_REFRESH)
-    assert_same_rows(queries.incremental_batch_refresh(spark, data_dir()), rel.fetchall(), rel.columns)
+def test_counts_match_reference_sql(spark):
+    rel = duck_views(data_dir("sf0.001")).sql(queries_sql.INCREMENTAL_BATCH_REFRESH)
+    assert_same_rows(queries.incremental_batch_refresh(spark, data_dir("sf0.001")), rel.fetchall(), rel.columns)
 
 
 def test_every_table_equals_the_full_build(spark):

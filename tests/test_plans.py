@@ -7,13 +7,15 @@ import json
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from shelfline import schemas
 from shelfline.layers import Layers
+from shelfline.operators import events
 from shelfline.plans import catalog
-from shelfline.plans.incremental import EventTables, process_day, run_incremental
-from shelfline.session import run_clock
+from shelfline.plans.incremental import EventTables, process_day, run_incremental, sorted_day
+from shelfline.session import run_clock, session_settings
 
 UTC = dt.timezone.utc
 
@@ -69,6 +71,37 @@ def test_incremental_equals_batch_and_rerun_changes_nothing(spark):
     assert _rows(tables.read_clean(spark)) == before
 
 
+def test_a_half_written_day_is_written_again(spark, monkeypatch):
+    raw = _raw_events(spark)
+    tables = EventTables(os.path.join(tempfile.mkdtemp(prefix="incr-"), "events"))
+    assert process_day(spark, raw, "2026-11-20", tables, run_clock())
+    with monkeypatch.context() as patch:
+        patch.setattr(EventTables, "ids_table", lambda *_: (_ for _ in ()).throw(RuntimeError("stopped")))
+        patch.setattr(EventTables, "clean_ids_before", lambda self, session, day: session.createDataFrame([], "event_id string"))
+        with pytest.raises(RuntimeError):
+            process_day(spark, raw, "2026-11-21", tables, run_clock())
+    assert {r.ingested_at.day for r in tables.read_clean(spark).collect()} == {20}
+    assert run_incremental(spark, raw, tables, run_clock()) == ["2026-11-21", "2026-11-22"]
+    batch = Layers(spark, "unused", run_clock(), raw_events=raw)
+    assert _rows(tables.read_clean(spark)) == _rows(batch.clean_events.select(*schemas.APP_EVENTS.names))
+    assert os.path.isdir(f"{tables.root}/events/ingest_date=2026-11-21/outcome=clean/event_date=2026-11-18")
+
+
+def test_a_day_is_compared_with_history_where_that_lies(spark):
+    """No exchange stands between the join and the scan of the ids."""
+    raw = _raw_events(spark)
+    tables = EventTables(os.path.join(tempfile.mkdtemp(prefix="incr-"), "events"))
+    run_incremental(spark, raw, tables, run_clock())
+    with session_settings(spark, {"spark.sql.shuffle.partitions": tables.buckets, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        rows = sorted_day(events.validate_events(raw, run_clock()), "2026-11-22", tables)
+        plan = rows._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(plan) if "clean_event_ids" in line)
+    join = max(i for i, line in enumerate(plan[:scan]) if "SortMergeJoin" in line)
+    branch = plan[scan].index("FileScan")
+    steps = [line for line in plan[join + 1:scan] if "+-" in line and line.index("+-") < branch and not line[:line.index("+-")].count(":") > plan[scan].count(":  ")]
+    assert "Bucketed: true" in plan[scan] and steps and not any("Exchange" in line for line in steps), "\n".join(x[:120] for x in plan)
+
+
 def test_catalog_registers_folders_with_partitions_and_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="catalog-")
     silver = os.path.join(root, "silver")
