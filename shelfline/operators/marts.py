@@ -215,19 +215,3 @@ def funnel_from_counts(counts: DataFrame) -> DataFrame:
 def digital_funnel_daily(clean_events: DataFrame) -> DataFrame:
     """Per channel and event day: distinct sessions at each stage and the rates between them."""
     return funnel_from_counts(funnel_counts(session_stages(clean_events)))
-
-
-def approx_funnel_daily(clean_events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated distinct sessions per stage with HyperLogLog++ sketches.
-
-    One pass, no per-session shuffle: each (channel, day) group keeps four
-    fixed-size sketches.  ``rsd`` is the target relative standard deviation;
-    at 0.01 the 5 % error bound sits beyond four standard deviations.
-    """
-    def est(etype: str) -> Column:
-        return F.approx_count_distinct(
-            F.when(F.col("event_type") == etype, F.col("session_id")), rsd).cast("double")
-
-    return clean_events.groupBy("channel", "event_date").agg(
-        *[est(etype).alias("est_" + stage) for stage, etype in FUNNEL_STAGES]
-    ).select("channel", "event_date", *["est_" + s for s, _ in FUNNEL_STAGES])

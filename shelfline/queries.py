@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from datetime import timedelta, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from shelfline.functions import normalize_country
 from shelfline.layers import EVENT_TABLES, Layers
 from shelfline.operators import conform, insights, marts, quality, reports
+from shelfline.plans import sketches
 from shelfline.plans.refresh import TABLE_LAYOUT, Warehouse, log_failing_checks, store_tables
 from shelfline import schemas
 from shelfline.session import run_clock, work_root
@@ -133,7 +134,19 @@ def digital_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_funnel_daily(spark: SparkSession, folder: str) -> DataFrame:
-    return marts.approx_funnel_daily(_layers(spark, folder).clean_events)
+    """The funnel as stored sketches estimate it."""
+    path = f"{work_root(spark, 'sketches')}/active"
+    sketches.add_events(_layers(spark, folder).clean_events, path, "all")
+    return sketches.funnel_estimates(sketches.read_sketches(spark, path), "channel", "event_date")
+
+
+def active_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """Active customers from stored sketches, to which the last day's events are added after all others."""
+    path, clean = f"{work_root(spark, 'sketches')}/active", _over_events(spark, folder).clean_events
+    last = F.col("ingested_at") >= F.lit(run_clock() - timedelta(days=1))
+    for batch, events in (("history", clean.where(~last)), ("last-day", clean.where(last))):
+        sketches.add_events(events, path, batch)
+    return sketches.active_customers(sketches.read_sketches(spark, path))
 
 
 # --- quality --------------------------------------------------------------
