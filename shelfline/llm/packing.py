@@ -8,7 +8,8 @@ largest dot product with the room that is left, each measured as a share of
 its limit.  When nothing fits whole, the best example is cut to fill the gap
 and its rest goes back to the pool, so sequences end nearly full.  What a
 task has left at its end is cut into sequences whose lengths are powers of
-two, which need no padding.
+two, which need no padding.  So is a sequence of short examples that has all
+the segments it may have before it is full.
 
 Repeated rows are packed each time; a NULL text holds only the end id.
 """
@@ -40,6 +41,8 @@ class Limits:
     loss_tokens: int = 4096
     #: Tokens that a pool gathers before sequences are made of it.
     pool_tokens: int = 2_000_000
+    #: Examples at which it does so too, as each choice looks at all of them.
+    pool_examples: int = 10_000
     #: Shorter gaps stay as padding.
     least_piece: int = 16
 
@@ -89,11 +92,23 @@ class Pool:
             self._set(i, first + length)
             taken.append((i, first, length))
             room, segments, loss = room - length, segments - 1, loss - (before - int(self.loss[i]))
+        return taken if segments or not room else self._shorten(taken, tokens - room)
+
+    def _shorten(self, taken: list[tuple[int, int, int]], tokens: int) -> list[tuple[int, int, int]]:
+        """What fills the greatest power of two; the pool gets the rest back."""
+        excess = tokens - (1 << (tokens.bit_length() - 1))
+        while excess:
+            i, first, length = taken.pop()
+            kept = max(length - excess, 0)
+            self._set(i, first + kept)
+            excess -= length - kept
+            if kept:
+                taken.append((i, first, kept))
         return taken
 
     def sequences(self, last: bool) -> Iterator[list[tuple[int, int, int]]]:
         """Sequences of what the pool holds; unless ``last``, until it is half empty."""
-        least = 0 if last else self.limits.pool_tokens // 2
+        least = 0 if last else self.tokens // 2
         while self.tokens > least:
             full = self.tokens >= self.limits.tokens
             yield self._fill(self.limits.tokens if full else 1 << (self.tokens.bit_length() - 1))
@@ -133,7 +148,7 @@ def _pack(batches: Iterable[pa.RecordBatch], tokenizer_path: str, limits: Limits
         prompt_ids = np.diff(tokenizer.encode(prompts)[1]) if prompts.null_count < len(prompts) else np.zeros(len(texts), np.int64)
         for i, doc_id in enumerate(doc_ids.to_pylist()):
             pool.add(doc_id, np.append(ids[bounds[i]:bounds[i + 1]], np.uint32(END_ID)), int(prompt_ids[i]))
-            if pool.tokens >= limits.pool_tokens:
+            if pool.tokens >= limits.pool_tokens or len(pool.docs) >= limits.pool_examples:
                 yield rows(False)
     yield rows(True)
 

@@ -22,7 +22,8 @@ class WordTokenizer:
 
     A text's ids are then those of its space-separated pieces in order, so
     each distinct piece is tokenized once; a comma or full stop that ends a
-    word is a piece of its own.
+    word is a piece of its own.  Only special tokens depend on case: texts that
+    may hold one keep theirs.
     """
 
     def __init__(self, path: str):
@@ -36,7 +37,8 @@ class WordTokenizer:
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (strings, NULL as empty) in one array, and where each text's begin and end in it."""
-        pieces = pc.split_pattern(pc.ascii_lower(pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")), " ")
+        texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
+        pieces = pc.split_pattern(pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)), " ")
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         stops = [p[-1] if p[-1:] in self._stops and p[-2:-1] in _LETTERS else "" for p in distinct]

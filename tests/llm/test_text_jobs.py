@@ -5,6 +5,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
+from functools import lru_cache
 
 import pytest
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ def frame(spark, texts):
     return spark.createDataFrame([(i, t, "en", None, len(t or ""), 0) for i, t in enumerate(texts)], DOCS)
 
 
+@lru_cache
 def ids(text):
     return Tokenizer.from_file(tokenizer_file()).encode(text or "", add_special_tokens=False).ids
 
@@ -150,6 +152,26 @@ def test_packing_holds_every_token_once(spark):
     assert padding < 0.02 * sum(sizes.values())
 
 
+def test_special_tokens_count_only_as_they_are_written(spark):
+    """The end-of-text mark as the tokenizer knows it, and in other cases, beside plain words."""
+    texts = ["A <|EndOfText|> B", "a <|endoftext|> b", "x<|ENDOFTEXT|>, Word. <| Word.", "Plain WORD."]
+    pieces = packing.pack(frame(spark, texts).coalesce(1), tokenizer_file()).collect()
+    check_packing(pieces, texts, packing.Limits())
+
+
+def test_short_texts_leave_no_padding(spark):
+    """Far more examples than a sequence may have segments, in several pools."""
+    texts = ["one short text of very many"] * 3000
+    limits = packing.Limits(pool_examples=1100)
+    pieces = packing.pack(frame(spark, texts).coalesce(1), tokenizer_file(), limits).collect()
+    check_packing(pieces, texts, limits)
+    used = defaultdict(int)
+    for p in pieces:
+        used[p.sequence_id] += p.length
+    padded = sum(4096 - n for n in used.values() if n & (n - 1))
+    assert padded < 0.02 * sum(used.values())
+
+
 def test_packing_keeps_all_limits(spark):
     """Instruction examples: the prompt bears no loss."""
     draw = random.Random(2)
