@@ -37,28 +37,35 @@ EVENT_SOURCE = "app_events"
 CHECK_COLUMNS = ("layer", "source_table", "check_name", "check_type", "bad_rows", "total_rows")
 
 
-def _flag_orphans(child: DataFrame, fk: str, parent: DataFrame, pk: str) -> DataFrame:
-    """Child rows with a flag ``_orphan``: the key is NULL or matches no parent.
-
-    Parent keys are made distinct first, so repeated parents change nothing
-    and the join is one-to-at-most-one.
-    """
-    keys = parent.select(F.col(pk).alias("_pk")).where(F.col("_pk").isNotNull()).distinct()
-    joined = child.join(keys, child[fk] == keys["_pk"], "left")
-    return joined.withColumn("_orphan", F.col("_pk").isNull())
+def _tagged_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """All keys by the table they belong to: those that it has (``relation`` is NULL) and those that others refer to."""
+    parents = {parent: key for *_, parent, key in REFERENTIAL_RELATIONS}
+    rows = []
+    for name in dict.fromkeys([*parents, *(child for _, child, *_ in REFERENTIAL_RELATIONS)]):
+        tags = [(parent, fk, i) for i, (_, child, _, fk, parent, _) in enumerate(REFERENTIAL_RELATIONS) if child == name]
+        tags += [(name, parents[name], None)] if name in parents else []
+        rows.append(tables[name].select(F.inline(F.array(*[F.struct(
+            F.lit(parent).alias("parent"), F.col(key).cast("bigint").alias("key"), F.lit(i).cast("int").alias("relation"))
+            for parent, key, i in tags]))))
+    return _union(rows)
 
 
 def referential_checks(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Orphan count and child total for each relation (one row per relation)."""
-    rows = []
-    for name, child_name, _, fk, parent_name, pk in REFERENTIAL_RELATIONS:
-        flagged = _flag_orphans(tables[child_name].select(fk), fk, tables[parent_name], pk)
-        rows.append(flagged.agg(
-            F.count_if(F.col("_orphan")).alias("bad_rows"), F.count(F.lit(1)).alias("total_rows")
-        ).select(F.lit(BATCH_LAYER).alias("layer"), F.lit(child_name).alias("source_table"),
-                 F.lit(name).alias("check_name"), F.lit("referential_integrity").alias("check_type"),
-                 "bad_rows", "total_rows"))
-    return _union(rows)
+    """Orphan count and child total for each relation (one row per relation).
+
+    Each table is read once, for all relations it takes part in.  Equal keys are
+    counted before they are shuffled, so a key that many rows refer to costs little.
+    """
+    relations = range(len(REFERENTIAL_RELATIONS))
+    each = _tagged_keys(tables).groupBy("parent", "key").agg(
+        (F.col("key").isNotNull() & F.max(F.col("relation").isNull())).alias("found"),
+        *[F.count_if(F.col("relation") == i).alias(f"n{i}") for i in relations])
+    totals = each.agg(*[F.coalesce(F.sum(of), F.lit(0)).cast("bigint").alias(f"{name}{i}") for i in relations
+                        for name, of in (("bad", F.when(~F.col("found"), F.col(f"n{i}"))), ("total", F.col(f"n{i}")))])
+    return totals.select(F.inline(F.array(*[F.struct(
+        F.lit(BATCH_LAYER).alias("layer"), F.lit(child).alias("source_table"), F.lit(name).alias("check_name"),
+        F.lit("referential_integrity").alias("check_type"), F.col(f"bad{i}").alias("bad_rows"), F.col(f"total{i}").alias("total_rows"))
+        for i, (name, child, *_) in enumerate(REFERENTIAL_RELATIONS)])))
 
 
 def orphan_rows(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -45,6 +45,14 @@ def cluster_for_write(df: DataFrame, by: str | None, sort_by: Sequence[str] = ()
     return df.hint("rebalance", by).sortWithinPartitions(by, *sort_by)
 
 
+def id_filters(ids: Sequence[str]) -> dict[str, str]:
+    """Write options for Bloom filters on id columns, by which a lookup of one id skips most row groups."""
+    # Sized by the ids that a row group really has; small days would else carry a megabyte each.
+    each = {"enabled": "true", "candidates.number": "10"}
+    return {"parquet.bloom.filter.adaptive.enabled": "true",
+            **{f"parquet.bloom.filter.{setting}#{name}": value for name in ids for setting, value in each.items()}}
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace an unpartitioned table in full."""
     df.write.mode("overwrite").parquet(path)
@@ -53,13 +61,13 @@ def overwrite_table(df: DataFrame, path: str) -> None:
 def rebuild_partitioned(df: DataFrame, path: str, by: str, sort_by: Sequence[str] = ()) -> None:
     """Replace a partitioned table in full: partitions absent from the new output disappear."""
     (cluster_for_write(df, by, sort_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy(by).parquet(path))
+     .option("partitionOverwriteMode", "static").options(**id_filters(sort_by)).partitionBy(by).parquet(path))
 
 
 def overwrite_partitions(df: DataFrame, path: str, by: str, sort_by: Sequence[str] = ()) -> None:
     """Replace only the partitions present in ``df``; other partitions are kept."""
     (cluster_for_write(df, by, sort_by).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy(by).parquet(path))
+     .option("partitionOverwriteMode", "dynamic").options(**id_filters(sort_by)).partitionBy(by).parquet(path))
 
 
 def read_table_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

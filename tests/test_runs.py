@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from shelfline import schemas
-from shelfline.operators import events
+from shelfline.operators import events, quality
 from shelfline.plans.refresh import write_table
 from shelfline.session import CLOCK_VARIABLE, run_clock
 from shelfline.sources.tables import rebuild_partitioned
@@ -89,3 +89,30 @@ def test_quality_records_of_earlier_days_stay(spark):
     for day in ("2026-11-01", "2026-11-02", "2026-11-02"):
         write_table(spark.createDataFrame([("check", day)], "check_name string, run_date string"), path, "data_quality_summary")
     assert sorted(r["run_date"] for r in spark.read.parquet(path).select(F.col("run_date").cast("string")).collect()) == ["2026-11-01", "2026-11-02"]
+
+
+def test_a_lookup_of_one_id_skips_row_groups(spark, tmp_path):
+    """Ids are texts without order here, so only the Bloom filters can tell that a row group lacks one."""
+    rows = spark.range(20_000).select(F.sha2(F.col("id").cast("string"), 256).alias("event_id"), F.lit("2026-11-02").alias("day"))
+    rebuild_partitioned(rows, f"{tmp_path}/t", "day", ["event_id"])
+    file = next(os.path.join(f"{tmp_path}/t/day=2026-11-02", f) for f in os.listdir(f"{tmp_path}/t/day=2026-11-02") if f.endswith(".parquet"))
+    groups = spark.sparkContext._jvm.org.apache.parquet.hadoop.ParquetFileReader
+    conf, path = spark.sparkContext._jsc.hadoopConfiguration(), spark.sparkContext._jvm.org.apache.hadoop.fs.Path(file)
+    block = groups.readFooter(conf, path).getBlocks().get(0)
+    assert block.getColumns().get(0).getBloomFilterOffset() > 0
+    assert os.path.getsize(file) < 20_000 * 80
+
+
+def test_each_table_is_read_once_for_all_relations(spark):
+    """Made-up keys: repeated parents, repeated children, and keys that are NULL or match nothing."""
+    def keys(text, *rows):
+        return spark.createDataFrame(list(rows), text)
+    tables = {"customers": keys("customer_id long", (1,), (1,)), "stores": keys("store_id int", (7,), (None,)), "products": keys("product_id long", (5,)),
+              "orders": keys("order_id long, customer_id long, store_id int", (10, 1, 7), (10, 1, 7), (11, 2, None)),
+              "order_items": keys("order_item_id long, product_id long", (1, 5), (2, 6), (3, None)),
+              "payments": keys("payment_id long, order_id long", (1, 10), (2, 12)),
+              "fulfillment_events": keys("fulfillment_event_id long, order_id long", (1, 11)),
+              "inventory_snapshots": keys("inventory_snapshot_id long, product_id long, store_id int", (1, 5, 8), (2, 5, 8))}
+    checks = quality.referential_checks(tables)
+    assert [(r.bad_rows, r.total_rows) for r in checks.collect()] == [(1, 3), (1, 3), (2, 3), (1, 2), (0, 1), (0, 2), (2, 2)]
+    assert checks._jdf.queryExecution().executedPlan().toString().count("Scan ExistingRDD") <= 2 * len(tables)  # the plan is printed twice
