@@ -38,7 +38,10 @@ class WordTokenizer:
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (strings, NULL as empty) in one array, and where each text's begin and end in it."""
         texts = pc.replace_substring(pc.fill_null(texts, ""), "\n", " ")
-        pieces = pc.split_pattern(pc.if_else(pc.match_substring(texts, "<|"), texts, pc.ascii_lower(texts)), " ")
+        folded, data = pc.ascii_lower(texts), texts.buffers()[2]
+        if data is not None and b"<|" in data.to_pybytes():
+            folded = pc.if_else(pc.match_substring(texts, "<|"), texts, folded)
+        pieces = pc.split_pattern(folded, " ")
         coded = pieces.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         stops = [p[-1] if p[-1:] in self._stops and p[-2:-1] in _LETTERS else "" for p in distinct]
