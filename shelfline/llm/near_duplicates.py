@@ -48,8 +48,10 @@ SAMPLES = BANDS * ROWS
 #: Share of equal samples that joins a text to its bucket's leader for verification.
 CANDIDATE = 0.5
 GROUP_TEXTS, DEALS, PIVOTS = 4000, 8, 400
-#: Share of texts beyond which a shingle weighs less; shingles rarer than a tenth of it in a task are not reported.
+#: Share of texts beyond which a shingle weighs less.
 COMMON = 0.1
+#: A shingle is looked at if a block has it in more than one of so many texts, which is half of ``COMMON``.
+_PER_TEXT = round(2 / COMMON)
 #: The least weight: copies stay alike in a corpus that largely consists of them.
 LEAST_WEIGHT = 0.5
 _HASH_BITS, _BATCH = 50, 1 << 10
@@ -65,28 +67,55 @@ def _bags(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return (keys >> np.uint64(_HASH_BITS)).astype(np.int64), keys & np.uint64((1 << _HASH_BITS) - 1), counts
 
 
-def common_shingles(docs: DataFrame) -> dict[int, float]:
-    """The weights of shingles that occur in over a tenth of all texts.
+def _often_somewhere(texts: DataFrame) -> DataFrame:
+    """Every shingle (``hash``) that may be common, among few others, and the number of texts as the ``excess`` of -1.
 
-    There are at most ten times as many as a text has shingles on average.
+    Each block of texts reports the shingles that are in over half of ``COMMON`` of its texts, and by how much.  What
+    blocks leave out is below that share, so a common shingle's excess adds up to over half of ``COMMON`` of all texts,
+    however the texts are dealt to blocks.  No more than 20 times a text's shingles on average can reach that.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows, seen, times = 0, np.empty(0, np.uint64), np.empty(0, np.int64)
+        rows, seen, excess = 0, np.empty(0, np.uint64), np.empty(0, np.float64)
         for batch in batches:
             for at in range(0, len(batch), _BATCH):
                 part = batch.column(0).slice(at, _BATCH)
                 rows += len(part)
                 hashes, n = np.unique(_bags(part)[1], return_counts=True)
-                often = n >= max(2, COMMON * len(part) / 20)
-                seen, where = np.unique(np.concatenate((seen, hashes[often])), return_inverse=True)
-                times = np.bincount(where, np.concatenate((times, n[often])), len(seen)).astype(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(np.append(seen.astype(np.int64), -1)), pa.array(np.append(times, rows))], ["hash", "n"])
-    counts = docs.select(whole_text(F.col("text")).alias("text")).mapInArrow(count, "hash long, n long")
-    sums = counts.groupBy("hash").agg(F.sum("n").alias("n")).persist()
-    total = sums.filter("hash = -1").first()
-    rows = sums.filter((F.col("hash") >= 0) & (F.col("n") > COMMON * (total["n"] if total else 0))).collect()
+                over = n * _PER_TEXT - len(part)
+                seen, where = np.unique(np.concatenate((seen, hashes[over > 0])), return_inverse=True)
+                excess = np.bincount(where, np.concatenate((excess, over[over > 0])), len(seen))
+        yield pa.RecordBatch.from_arrays([pa.array(np.append(seen.astype(np.int64), -1)), pa.array(np.append(excess, rows).astype(np.int64))], ["hash", "excess"])
+    return texts.mapInArrow(count, "hash long, excess long").groupBy("hash").agg(F.sum("excess").alias("excess"))
+
+
+def _texts_with(texts: DataFrame, chosen: np.ndarray) -> DataFrame:
+    """In how many texts (``n``) each of the ``chosen`` shingles occurs."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        times = np.zeros(len(chosen), np.int64)
+        for batch in batches:
+            for at in range(0, len(batch), _BATCH):
+                hashes = _bags(batch.column(0).slice(at, _BATCH))[1]
+                where = np.minimum(np.searchsorted(chosen, hashes), len(chosen) - 1)
+                times += np.bincount(where[chosen[where] == hashes], minlength=len(chosen))
+        yield pa.RecordBatch.from_arrays([pa.array(chosen.astype(np.int64)), pa.array(times)], ["hash", "n"])
+    return texts.mapInArrow(count, "hash long, n long").groupBy("hash").agg(F.sum("n").alias("n"))
+
+
+def common_shingles(docs: DataFrame) -> dict[int, float]:
+    """The weights of shingles that occur in over a tenth of all texts, whatever the table's partitions.
+
+    There are at most ten times as many as a text has shingles on average.
+    """
+    texts = docs.select(whole_text(F.col("text")).alias("text"))
+    sums = _often_somewhere(texts).persist()
+    found = sums.filter("hash = -1").first()
+    total = found["excess"] if found else 0
+    chosen = sorted(r["hash"] for r in sums.filter((F.col("hash") >= 0) & (F.col("excess") > total)).select("hash").collect())
     sums.unpersist()
-    return {r["hash"]: max(LEAST_WEIGHT, math.log(total["n"] / r["n"]) / math.log(1 / COMMON)) for r in rows}
+    if not chosen:
+        return {}
+    rows = _texts_with(texts, np.array(chosen, np.uint64)).filter(F.col("n") > COMMON * total).collect()
+    return {r["hash"]: max(LEAST_WEIGHT, math.log(total / r["n"]) / math.log(1 / COMMON)) for r in rows}
 
 
 class WeightedSampler:
@@ -361,7 +390,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     spark, folder = docs.sparkSession, work_root(docs.sparkSession, "representatives")
     classes(docs).filter(F.col("doc_id").eqNullSafe(F.col("class_id"))).groupBy("node", "doc_id").agg(
         F.count("*").alias("n")).write.parquet(folder)
-    kept = spark.read.parquet(folder).select(F.col("node").alias("_node"), F.col("doc_id").alias("_first"), "n")
-    rows = docs.join(kept, (F.xxhash64(whole_text(docs["text"])) == F.col("_node")) & docs["doc_id"].eqNullSafe(F.col("_first")))
+    kept = spark.read.parquet(folder)
+    rows = docs.join(kept, (F.xxhash64(whole_text(docs["text"])) == kept["node"]) & docs["doc_id"].eqNullSafe(kept["doc_id"]))
     single = rows.select(*[docs[c] for c in docs.columns])
     return single.dropDuplicates(["doc_id", "text"]) if not kept.filter("n > 1").isEmpty() else single

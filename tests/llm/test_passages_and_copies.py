@@ -1,6 +1,7 @@
 """Repeated passages, near duplicates and fingerprints against brute force, on texts made up for the tests."""
 
 import hashlib
+import math
 import random
 import re
 from collections import Counter
@@ -80,6 +81,39 @@ def test_near_duplicates_share_a_class(spark):
     assert all(classes[i] == i for i in (4, 5, 6, 11, 12, 13)) and classes[None] is None
 
 
+def near_by_brute_force(texts):
+    """Classes by the weighted Jaccard similarity of all pairs, from shingles as tuples of words."""
+    bags = {i: Counter(tuple(t.split()[k:k + 5]) for k in range(max(1, len(t.split()) - 4))) for i, t in texts}
+    held = Counter(s for bag in bags.values() for s in bag)
+    weight = {s: max(0.5, math.log10(len(texts) / n)) if n > len(texts) / 10 else 1.0 for s, n in held.items()}
+    label = {i: i for i in bags}
+    for a in bags:
+        for b in bags:
+            least, most = (sum(weight[s] * n for s, n in x.items()) for x in (bags[a] & bags[b], bags[a] | bags[b]))
+            if a < b and least >= 0.8 * most:
+                low, high = sorted((label[a], label[b]))
+                label = {i: low if x == high else x for i, x in label.items()}
+    return label
+
+
+def test_near_duplicates_match_brute_force_however_the_table_is_dealt(spark):
+    """Half of all texts open alike, and every other text has an edited copy."""
+    choice, texts = random.Random(5), []
+    notice = made_up(77, 40)
+    for i in range(30):
+        own = made_up(2000 + i, 120)
+        text = f"{notice} {own}" if i % 2 else own
+        edited = text.split()
+        for _ in range(choice.choice((0, 1, 2, 9))):
+            edited[choice.randrange(45, len(edited))] = "other"
+        texts += [(i, text), (100 + i, " ".join(edited))]
+    expected = near_by_brute_force(texts)
+    assert 30 < len(set(expected.values())) < 60
+    for parts in (1, 7, 60):
+        rows = near_duplicates.near_duplicate_classes(frame(spark, texts).repartition(parts)).collect()
+        assert {r["doc_id"]: r["class_id"] for r in rows} == expected, parts
+
+
 def test_a_large_group_is_verified_in_pieces(spark, monkeypatch):
     monkeypatch.setattr(near_duplicates, "GROUP_TEXTS", 40)
     monkeypatch.setattr(near_duplicates, "PIVOTS", 8)
@@ -113,6 +147,8 @@ def test_one_document_of_each_class_stays(spark):
     kept = near_duplicates.one_of_each(docs)
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 4, 5, 6, 7, 9, 11, 12, 13]
+    clashing = docs.withColumns({name: F.lit(1) for name in ("_node", "_first", "node", "n")})
+    assert near_duplicates.one_of_each(clashing).columns == clashing.columns
 
 
 def test_no_documents(spark):
