@@ -10,13 +10,16 @@ aggregation each time and no rate is stored: a document's rate follows from
 the totals of the earlier steps.
 
 Tokens are words.  An empty or NULL text has none, keeps rate 1 and moves
-nothing.  Labels of ids that repeat or that no document has do no harm.  A
+nothing.  Targets that no rates reach, such as more tokens than a domain has, are
+met as nearly as can be, and what is missed is logged.  Labels of ids that repeat or that no document has do no harm.  A
 labelled table without at least two domains gives all documents equal
 probabilities.
 """
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF
@@ -33,6 +36,10 @@ FEATURES = 1 << 16
 MAX_RATE = 1.0
 #: Gradient steps, and the relative miss of the targets at which they end earlier (or at a tenth of it as a step's gain).
 STEPS, TOLERANCE = 24, 1e-3
+#: Share of all target tokens beyond which a missed target is reported.
+MISSED = 0.01
+
+log = logging.getLogger(__name__)
 
 
 def text_words(text: Column) -> Column:
@@ -108,6 +115,8 @@ def fit_rates(scored: DataFrame, weights: list[float], total: float | None = Non
         least = TOLERANCE * max(sum(targets), 1.0)
         before, miss = miss, [r - t for r, t in zip(reached, targets)]
         if len(steps) == STEPS or max(map(abs, miss)) <= least or (before and max(abs(a - b) for a, b in zip(before, miss)) <= least / 10):
+            if max(map(abs, miss)) > MISSED * max(sum(targets), 1.0):
+                log.warning("domain tokens %s miss their targets %s", [round(r) for r in reached], [round(t) for t in targets])
             return rate, reached
         steps.append([m / max(size, 1.0) for m, size in zip(miss, sizes)])
 

@@ -20,6 +20,7 @@ from __future__ import annotations
 import hashlib
 import math
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -277,14 +278,18 @@ def train_field(docs: DataFrame) -> SegmentField:
 
 def field_spans(text: str, field: SegmentField, known: dict[str, list[Span]]) -> dict[str, list[Span]]:
     """The field's spans that touch none of the ``known`` ones."""
-    taken = sorted(s for spans in known.values() for s in spans)
+    taken: list[Span] = []  # without overlaps, so that few of them can touch a span
+    for start, end in sorted(s for spans in known.values() for s in spans):
+        if taken and start < taken[-1][1]:
+            taken[-1] = (taken[-1][0], max(end, taken[-1][1]))
+        else:
+            taken.append((start, end))
     out: dict[str, list[Span]] = {}
     at = 0
     for run in runs(text):
         while at < len(taken) and taken[at][1] <= run[0][0]:
             at += 1
-        near = [s for s in taken[at:at + 4 * len(run) + 4] if s[0] < run[-1][1]]
-        if len(near) == 1 and near[0][0] <= run[0][0] + 1 and near[0][1] >= run[-1][1] - 1:
+        if at < len(taken) and taken[at][0] <= run[0][0] + 1 and taken[at][1] >= run[-1][1] - 1:
             continue
         for kind, first, last in field.decode(text, run):
             start, end = run[first][0], run[last][1]
@@ -292,7 +297,8 @@ def field_spans(text: str, field: SegmentField, known: dict[str, list[Span]]) ->
                 start += 1
             while end > start and text[end - 1] in _EDGES:
                 end -= 1
-            if start < end and not any(a < end and b > start for a, b in near):
+            after = bisect_left(taken, (end,))
+            if start < end and not (after and taken[after - 1][1] > start):
                 out.setdefault(kind, []).append((start, end))
     return out
 

@@ -3,9 +3,11 @@
 A maintained rule is a host with a path prefix; it fits that host and its
 subdomains, and the longest fitting rule decides.  URLs that no such rule
 fits are judged by association rules: FP-growth finds combinations of URL
-tokens that go with rejected labels, and the rules that have enough support
-and confidence are indexed by their rarest token, so that a URL is compared
-only with rules that share such a token.
+tokens that go with rejected labels.  A rule stays if it has enough support and
+confidence and if chance does not explain it: so many of its pages are rejected
+that the share would be above that of all labelled pages even at its lower
+bound.  Rules are indexed by their rarest token, so that a URL is compared only
+with rules that share such a token.
 
 A URL that is NULL or has no ``://`` has an empty host and path and no
 tokens, and is allowed.  Repeated pages each get a row.
@@ -22,8 +24,10 @@ from pyspark.sql import Column, DataFrame, functions as F
 REJECTED = "label=rejected"
 #: Least share of labelled pages that hold a rule's tokens and are rejected, and least share of its pages that are.
 MIN_SUPPORT, MIN_CONFIDENCE = 0.002, 0.6
-#: Least number of labelled pages for mining: below it any chance combination has enough support.
-MIN_LABELLED = 100
+#: Least number of rejected pages that a rule rests on.
+MIN_REJECTED = 8
+#: Standard errors to the lower bound of a rule's confidence; thousands of combinations are tried, so few may pass by chance.
+ERRORS = 4.0
 
 
 @dataclass(frozen=True)
@@ -62,15 +66,24 @@ def url_tokens(url: Column) -> Column:
     return F.filter(F.array_distinct(F.concat(labels, steps, fields)), lambda t: ~t.rlike("=[0-9]*$"))
 
 
+def least_confidence(rejected: Column, pages: Column) -> Column:
+    """Wilson's lower bound of the true share of rejected pages, given a rule's ``rejected`` ones among its ``pages``."""
+    share, spread = rejected / pages, ERRORS ** 2 / pages
+    return (share + spread / 2 - F.sqrt(spread * (share * (1 - share) + spread / 4))) / (1 + spread)
+
+
 def mine_rules(labelled: DataFrame) -> DataFrame:
     """Rules (``tokens``, ``confidence``, ``support``, ``anchor``) from ``url`` and boolean ``rejected``; the anchor is a rule's rarest token."""
     spark = labelled.sparkSession
-    baskets = labelled.filter("rejected is not null").select(
-        F.concat(url_tokens(F.col("url")), F.when(F.col("rejected"), F.array(F.lit(REJECTED))).otherwise(F.array())).alias("items"))
-    if baskets.limit(MIN_LABELLED).count() < MIN_LABELLED:
+    known = labelled.filter("rejected is not null")
+    total, bad = known.agg(F.count("*"), F.count_if("rejected")).first()
+    if bad < MIN_REJECTED:
         return spark.createDataFrame([], "tokens array<string>, confidence double, support double, anchor string")
-    model = FPGrowth(itemsCol="items", minSupport=MIN_SUPPORT, minConfidence=MIN_CONFIDENCE).fit(baskets)
+    baskets = known.select(F.concat(url_tokens(F.col("url")), F.when(F.col("rejected"), F.array(F.lit(REJECTED))).otherwise(F.array())).alias("items"))
+    model = FPGrowth(itemsCol="items", minSupport=max(MIN_SUPPORT, MIN_REJECTED / total), minConfidence=MIN_CONFIDENCE).fit(baskets)
+    rejected = F.round(F.col("support") * total)
     rules = (model.associationRules.filter(F.get("consequent", F.lit(0)) == REJECTED)
+             .filter(least_confidence(rejected, rejected / F.col("confidence")) > bad / total)
              .select(F.array_sort("antecedent").alias("tokens"), "confidence", "support"))
     frequency = model.freqItemsets.filter(F.size("items") == 1).select(F.get("items", F.lit(0)).alias("token"), "freq")
     rarest = (rules.select("tokens", F.explode("tokens").alias("token")).join(frequency, "token")

@@ -46,6 +46,22 @@ def test_mined_rules_find_bad_combinations(spark):
     assert {r["page_id"]: r["verdict"] for r in url_rules.judge_urls(pages, labelled, []).collect()} == {1: "block", 2: "allow", 3: "allow"}
 
 
+@pytest.mark.parametrize("pages", [60, 3000])
+def test_mined_rules_hold_on_other_pages(spark, pages):
+    """Pages below one folder are mostly rejected, others seldom; labels without a pattern make next to no rules."""
+    draw = random.Random(8)
+    urls = [f"http://h{draw.randrange(9)}.net/{draw.choice('abcdef')}x/{draw.choice(['offers', 'news', 'help'])}/{i}" for i in range(2 * pages)]
+    known, other = urls[:pages], urls[pages:]
+    asked = spark.createDataFrame(list(enumerate(other)), "page_id long, url string")
+
+    def blocked(is_bad):
+        labelled = spark.createDataFrame([(u, is_bad(u)) for u in known], "url string, rejected boolean")
+        return {other[r["page_id"]] for r in url_rules.judge_urls(asked, labelled, []).filter("verdict = 'block'").collect()}
+    bad = {u for u in other if "/offers/" in u}
+    assert blocked(lambda u: draw.random() < (0.97 if "/offers/" in u else 0.02)) == bad
+    assert len(blocked(lambda u: draw.random() < 0.4)) <= 0.01 * pages
+
+
 def test_token_ledger(spark):
     counted = token_counts.count_tokens(frame(spark, TEXTS), tokenizer_file()).cache()
     assert {r["doc_id"]: r["tokens"] for r in counted.collect()} == {i: len(ids(t)) for i, t in enumerate(TEXTS)}
@@ -83,6 +99,16 @@ def test_patterns_and_masks(spark):
     assert masked[0]["text"].startswith("é mail [email], x@y; [ip] and") and masked[0]["n_chars"] == len(masked[0]["text"]) and masked[1]["text"] is None
 
 
+def test_no_address_is_listed_twice():
+    """Made-up addresses without spaces, then one more, which the field would find again."""
+    class EveryLastPiece(personal_data.SegmentField):
+        def decode(self, text, run):
+            return [("email", len(run) - 1, len(run) - 1)]
+    text = ",".join(f"a{i}@b.example" for i in range(40)) + " last@b.example and more@b"
+    every = personal_data.all_spans(text, EveryLastPiece())[1]["email"]
+    assert len(every) == len(set(every)) == 42 and text[slice(*every[-1])] == "more@b"
+
+
 def test_field_learns_what_patterns_miss(spark):
     """Invented numbers and keys: phone numbers with a plus sign train the field to find those without."""
     draw = random.Random(5)
@@ -197,6 +223,15 @@ def test_mixing_meets_its_targets(spark):
     assert mixing.mixed_corpus(docs, labels, {"good": 0.8, "toxic": 0.2}).columns == docs.columns
 
 
+def test_a_missed_target_is_reported(spark, caplog):
+    """The corpus has 100 tokens of each domain; no document may be taken twice."""
+    scored = spark.createDataFrame([(100.0, [1.0, 0.0]), (100.0, [0.0, 1.0])], "tokens double, p array<double>")
+    _, reached = mixing.fit_rates(scored, [0.5, 0.5], 100)
+    assert reached == pytest.approx([50, 50], abs=1) and not caplog.records
+    _, reached = mixing.fit_rates(scored, [0.5, 0.5], 1000)
+    assert reached == [100, 100] and "miss their targets" in caplog.text
+
+
 def test_no_rows(spark):
     none = frame(spark, [])
     labels = spark.createDataFrame([], "doc_id long, domain string")
