@@ -6,7 +6,10 @@ registered as an external table over its existing files; nothing is copied.
 Partitioned folders are registered with their day column and their existing
 partitions are recovered from the folder layout, so partitions written
 before registration are visible (folders of a streaming file sink are read
-through the sink's commit log instead, which lists only committed files).  Registering again changes nothing: the
+through the sink's commit log instead, which lists only committed files).
+Delimited text is registered as a table of its lines, ``<name>_lines``, and a
+stored view on it that splits them as the library's own reader does, so that
+empty text and NULL stay apart.  Registering again changes nothing: the
 statements are ``IF NOT EXISTS`` and partition recovery only adds missing
 partitions.
 """
@@ -18,7 +21,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, types as T
 
-from shelfline.sources.delimited import FIELD_SEPARATOR, NULL_MARKER, TIMESTAMP_FORMAT
+from shelfline.sources.delimited import field_expressions
 
 LAYER_COMMENTS = {
     "bronze": "Raw landed events and full relational extracts, stored as received",
@@ -69,15 +72,15 @@ def create_layer_databases(spark: SparkSession, prefix: str, layer_roots: dict[s
 
 
 def register_table(spark: SparkSession, prefix: str, table: LayerTable) -> str:
-    """Register one folder as an external table (if absent) and make its partitions visible."""
+    """Register one folder as an external table, or a view of delimited text, if absent; make its partitions visible."""
     qualified = f"{_quote(database_name(prefix, table.layer))}.{_quote(table.name)}"
     if table.delimited:
-        storage = ("USING csv OPTIONS (sep " + _literal(FIELD_SEPARATOR) + ", nullValue " + _literal(NULL_MARKER)
-                   + ", quote '', escape '', header 'false', timestampFormat " + _literal(TIMESTAMP_FORMAT) + ")")
-    else:
-        storage = "USING parquet"
+        lines = f"{_quote(database_name(prefix, table.layer))}.{_quote(table.name + '_lines')}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {lines} (value STRING) USING text OPTIONS (lineSep '\\n') LOCATION {_literal(table.path)}")
+        spark.sql(f"CREATE VIEW IF NOT EXISTS {qualified} AS SELECT {', '.join(field_expressions(table.schema))} FROM {lines}")
+        return qualified
     partitioned = f" PARTITIONED BY ({_quote(table.partition_column)})" if table.partition_column else ""
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_columns(table.schema)}) {storage}{partitioned} "
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {qualified} ({_columns(table.schema)}) USING parquet{partitioned} "
               f"LOCATION {_literal(table.path)}")
     if table.partition_column and _catalog_partitioned(spark, database_name(prefix, table.layer), table.name):
         spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")

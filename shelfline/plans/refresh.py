@@ -107,12 +107,12 @@ def read_written(spark: SparkSession, path: str, like: DataFrame) -> DataFrame:
 def store_tables(lay: Layers, warehouse: Warehouse, names: Iterable[str]) -> dict[str, DataFrame]:
     """Rebuild the named tables and return them as stored.
 
-    With all three event tables, the payloads are parsed once for them and
-    kept on executor disks (a lost block is worked out again), and their rows
+    For several event tables, the payloads are parsed once and kept on
+    executor disks (a lost block is worked out again).  The rows of all three
     must add up to the raw ones.
     """
     names, stored = list(names), {}
-    events = set(EVENT_TABLES) <= set(names)
+    events = len(set(EVENT_TABLES) & set(names)) > 1
     if events:
         lay.tagged_events.persist(StorageLevel.DISK_ONLY)
     try:
@@ -123,11 +123,18 @@ def store_tables(lay: Layers, warehouse: Warehouse, names: Iterable[str]) -> dic
     finally:
         if events:
             lay.tagged_events.unpersist()
-    if events:
+    if set(EVENT_TABLES) <= set(names):
         check_events_balance(lay.raw_events, stored)
     return stored
 
 
+def over_warehouse(lay: Layers, warehouse: Warehouse) -> Layers:
+    """The layers as an earlier run wrote them: every table, and the landed events, are only read."""
+    tables = {name: read_written(lay.spark, warehouse.path(layer, name), lay.table(name)) for name, (layer, _) in TABLE_LAYOUT.items()}
+    landed = landing.read_bronze(lay.spark, warehouse.bronze_events)
+    return Layers(lay.spark, lay.folder, lay.as_of, landed).over_stored(tables)
+
+
 def log_failing_checks(summary: DataFrame) -> None:
     """Report how many batch checks found bad rows; a run goes on all the same."""
     log.warning("failing batch checks: %d", quality.failing_batch_checks(summary).first()[0])

@@ -3,13 +3,15 @@
 Each function takes a session and the folder holding the raw tables
 (``<folder>/<table>.parquet``) and returns a DataFrame.  Jobs named for a
 stored table write it in full, below the session's checkpoint folder, and
-return what they wrote; audits of events read event tables written in the same
-way.  Other jobs return a lazy DataFrame.  The run clock is the
+return what they wrote.  Audits of events read the tables of the ``warehouse``
+that a full refresh wrote, if one is given, and else write the event tables
+that they need.  Other jobs return a lazy DataFrame.  The run clock is the
 current time, or the one that the environment variable ``SHELFLINE_AS_OF`` fixes.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from datetime import timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
@@ -18,7 +20,7 @@ from shelfline.functions import normalize_country
 from shelfline.layers import EVENT_TABLES, Layers
 from shelfline.operators import conform, insights, marts, quality, reports
 from shelfline.plans import sketches
-from shelfline.plans.refresh import TABLE_LAYOUT, Warehouse, log_failing_checks, store_tables
+from shelfline.plans.refresh import TABLE_LAYOUT, Warehouse, log_failing_checks, over_warehouse, store_tables
 from shelfline import schemas
 from shelfline.session import run_clock, work_root
 
@@ -32,10 +34,12 @@ def _written(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return store_tables(_layers(spark, folder), Warehouse(work_root(spark, "tables")), [name])[name]
 
 
-def _over_events(spark: SparkSession, folder: str) -> Layers:
-    """The layers over written event tables."""
+def _over_events(spark: SparkSession, folder: str, warehouse: str | None = None, needed: Iterable[str] = EVENT_TABLES) -> Layers:
+    """The layers over written event tables: those of ``warehouse``, or else the ``needed`` ones, written for this run."""
     lay = _layers(spark, folder)
-    return lay.over_stored(store_tables(lay, Warehouse(work_root(spark, "tables")), EVENT_TABLES))
+    if warehouse:
+        return over_warehouse(lay, Warehouse(warehouse))
+    return lay.over_stored(store_tables(lay, Warehouse(work_root(spark, "tables")), needed))
 
 
 # --- events ---------------------------------------------------------------
@@ -171,13 +175,13 @@ def payment_status_domain_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.payment_status_domain_check(_layers(spark, folder).payments)
 
 
-def reject_breakdown(spark: SparkSession, folder: str) -> DataFrame:
-    lay = _over_events(spark, folder)
+def reject_breakdown(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    lay = _over_events(spark, folder, warehouse, ["app_events_rejects"])
     return quality.reject_breakdown(lay.event_rejects, lay.raw_events)
 
 
-def event_volume_checks(spark: SparkSession, folder: str) -> DataFrame:
-    lay = _over_events(spark, folder)
+def event_volume_checks(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    lay = _over_events(spark, folder, warehouse, ["app_events", "app_events_duplicates"])
     return quality.event_volume_checks(lay.clean_events, lay.event_duplicates, lay.raw_events)
 
 
@@ -185,13 +189,13 @@ def quality_pass_rates(spark: SparkSession, folder: str) -> DataFrame:
     return quality.quality_pass_rates(_over_events(spark, folder).data_quality_summary)
 
 
-def table_row_counts(spark: SparkSession, folder: str) -> DataFrame:
-    lay = _over_events(spark, folder)
+def table_row_counts(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    lay = _over_events(spark, folder, warehouse)
     return quality.table_row_counts({name: lay.table(name) for name in TABLE_LAYOUT})
 
 
-def key_uniqueness_check(spark: SparkSession, folder: str) -> DataFrame:
-    lay = _over_events(spark, folder)
+def key_uniqueness_check(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    lay = _over_events(spark, folder, warehouse, ["app_events"])
     return quality.key_uniqueness_check({
         "app_events": (lay.clean_events, "event_id"),
         "customers": (lay.customers, "customer_id"),
@@ -213,13 +217,13 @@ def duplicate_offset_check(spark: SparkSession, folder: str) -> DataFrame:
     return quality.duplicate_offset_check(_layers(spark, folder).raw_events)
 
 
-def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    lay = _over_events(spark, folder)
+def layer_reconciliation(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    lay = _over_events(spark, folder, warehouse)
     return quality.layer_reconciliation(lay.raw_events, lay.clean_events, lay.event_rejects, lay.event_duplicates)
 
 
-def late_event_audit(spark: SparkSession, folder: str) -> DataFrame:
-    lay = _over_events(spark, folder)
+def late_event_audit(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    lay = _over_events(spark, folder, warehouse, ["app_events", "app_events_duplicates"])
     return quality.late_event_audit(lay.clean_events, lay.event_duplicates)
 
 

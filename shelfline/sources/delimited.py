@@ -43,21 +43,25 @@ def write_delimited(df: DataFrame, path: str) -> None:
     to_delimited_lines(df).write.mode("overwrite").option("lineSep", "\n").text(path)
 
 
-def _from_text(part: Column, field: T.StructField) -> Column:
-    value = F.when(part != F.lit(NULL_MARKER), part)
-    if isinstance(field.dataType, T.StringType):
-        return value.alias(field.name)
-    if isinstance(field.dataType, T.TimestampType):
-        return F.to_timestamp(value, TIMESTAMP_FORMAT).alias(field.name)
-    if isinstance(field.dataType, T.DateType):
-        return F.to_date(value, "yyyy-MM-dd").alias(field.name)
-    return value.cast(field.dataType).alias(field.name)
+def field_expressions(schema: T.StructType, text_col: str = "value") -> list[str]:
+    """SQL for each field of ``schema`` from a text line, for DataFrames and stored views alike; no trimming or other cleaning."""
+    marker = NULL_MARKER.replace("\\", "\\\\")
+
+    def typed(place: int, kind: T.DataType) -> str:
+        text = f"nullif(get(split({text_col}, '\\\\x{ord(FIELD_SEPARATOR):02x}', -1), {place}), '{marker}')"
+        if isinstance(kind, T.StringType):
+            return text
+        if isinstance(kind, T.TimestampType):
+            return f"to_timestamp({text}, '{TIMESTAMP_FORMAT}')"
+        if isinstance(kind, T.DateType):
+            return f"to_date({text}, 'yyyy-MM-dd')"
+        return f"cast({text} AS {kind.simpleString()})"
+    return [f"{typed(i, f.dataType)} AS `{f.name.replace('`', '``')}`" for i, f in enumerate(schema.fields)]
 
 
 def parse_delimited_lines(lines: DataFrame, schema: T.StructType, text_col: str = "value") -> DataFrame:
-    """Split text lines into typed columns of ``schema``; no trimming or other cleaning."""
-    parts = F.split(F.col(text_col), FIELD_SEPARATOR, -1)
-    return lines.select(*[_from_text(parts.getItem(i), f) for i, f in enumerate(schema.fields)])
+    """Split text lines into typed columns of ``schema``."""
+    return lines.selectExpr(*field_expressions(schema, text_col))
 
 
 def read_delimited(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -6,16 +6,19 @@ import datetime as dt
 import json
 import os
 import tempfile
+from decimal import Decimal
 
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline import schemas
+from shelfline import queries, schemas
 from shelfline.layers import Layers
 from shelfline.operators import events
-from shelfline.plans import catalog
+from shelfline.plans import catalog, refresh
 from shelfline.plans.incremental import EventTables, process_day, run_incremental, sorted_day
 from shelfline.session import run_clock, session_settings
+from shelfline.sources.delimited import write_delimited
+from tests.conftest import data_dir
 
 UTC = dt.timezone.utc
 
@@ -123,3 +126,30 @@ def test_catalog_registers_folders_with_partitions_and_is_idempotent(spark):
     dbs = {r.namespace for r in spark.sql("SHOW DATABASES").collect()}
     assert {"cattest_bronze", "cattest_silver", "cattest_gold"} <= dbs
     assert spark.table("cattest_silver.events").where(F.col("ingest_date") == "2026-11-22").count() == 3
+
+
+def test_delimited_text_reads_alike_through_the_catalog(spark):
+    """Empty text, NULL, a carriage return and each kind of field; registering twice changes nothing."""
+    root = tempfile.mkdtemp(prefix="catalog-text-")
+    at = dt.datetime(2026, 11, 20, 10, 0, 0, 250)
+    schema = "id long, name string, price decimal(8,2), seen timestamp, day date, open boolean"
+    rows = spark.createDataFrame([(1, "", None, at, at.date(), True), (2, None, None, None, None, None), (3, "a\rb \\ N", Decimal("1.50"), at, None, False)], schema)
+    write_delimited(rows, f"{root}/bronze/things")
+    table = catalog.LayerTable("bronze", "things", f"{root}/bronze/things", rows.schema, delimited=True)
+    for _ in range(2):
+        counts = catalog.register_layer_catalog(spark, "texttest", {layer: f"{root}/{layer}" for layer in catalog.LAYER_COMMENTS}, [table])
+        assert [tuple(r) for r in counts.collect()] == [("texttest_bronze", "things", None, 3)]
+    stored = spark.table("texttest_bronze.things")
+    assert stored.dtypes == rows.dtypes and _rows(stored) == _rows(rows)
+
+
+def test_audits_only_read_a_given_warehouse(spark, tmp_path):
+    folder, warehouse = data_dir("sf0.001"), refresh.Warehouse(str(tmp_path))
+    lay = Layers(spark, folder)
+    lay.raw_events.write.partitionBy("ingest_date").parquet(warehouse.bronze_events)
+    stored = refresh.store_tables(lay, warehouse, refresh.tables_of("silver"))
+    refresh.store_tables(lay.over_stored(stored), warehouse, refresh.tables_of("gold"))
+    for audit in (queries.event_volume_checks, queries.layer_reconciliation, queries.late_event_audit, queries.table_row_counts):
+        found = audit(spark, folder, str(tmp_path))
+        assert all(f"{tmp_path}/" in file for file in found.inputFiles())
+        assert _rows(found) == _rows(audit(spark, folder)), audit.__name__
