@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline import schemas
 from shelfline.layers import Layers
 from shelfline.session import run_clock
-from shelfline.streaming import cleaning
+from shelfline.streaming import cleaning, spool
 
 START = dt.datetime(2026, 11, 1, 6)
 TYPES = ["product_viewed", "cart_updated", "checkout_started", "order_confirmed"]
@@ -55,3 +55,21 @@ def test_a_funnel_batch_holds_only_new_steps(spark, tmp_path):
     changes = spark.read.schema(cleaning.FUNNEL_CHANGES).parquet(funnel.changes).orderBy("_batch").collect()
     assert [(r.sessions_viewed, r.sessions_cart, r.sessions_checkout) for r in changes] == [(2, 2, 0), (1, 1, 0)]
     assert [(r.sessions_viewed, r.sessions_cart) for r in funnel.read_funnel(spark).collect()] == [(3, 3)]
+
+
+def test_spool_files_are_published_once_when_complete(spark, tmp_path):
+    """One file is renamed when complete and one comes late; lines keep their numbers, empty ones too."""
+    folder, topic = tmp_path / "spool", f"{tmp_path}/topic"
+    folder.mkdir()
+
+    def published():
+        spool.publish_spool(spark, str(folder), topic, f"{tmp_path}/_publish")
+        return sorted(tuple(r) for r in spark.read.schema(schemas.SPOOL_RECORDS).parquet(topic).select("source_file", "line_number", "record_value").collect())
+    (folder / "a.log").write_bytes(b"one\n\nthree\r\n")
+    (folder / "b.log.tmp").write_bytes(b"hal")
+    first = [("a.log", 1, "one"), ("a.log", 2, ""), ("a.log", 3, "three\r")]
+    assert published() == first
+    (folder / "b.log.tmp").write_bytes(b"half\nwhole")
+    (folder / "b.log.tmp").rename(folder / "b.log")
+    (folder / "c.log").write_bytes(b"late\n")
+    assert published() == published() == first + [("b.log", 1, "half"), ("b.log", 2, "whole"), ("c.log", 1, "late")]
