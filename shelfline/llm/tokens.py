@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -12,8 +13,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-#: Distinct words whose ids a worker remembers; then it starts afresh.
-REMEMBERED = 700_000
+#: Distinct words whose ids a worker remembers; then it forgets those that its latest texts lack.
+REMEMBERED = 300_000
+#: Bytes of text that are tokenized at once.
+PART_BYTES = 1_500_000
 _LETTERS = frozenset("abcdefghijklmnopqrstuvwxyz")
 
 
@@ -32,8 +35,11 @@ class WordTokenizer:
         self._stops = self._bytes([",", "."])
 
     def _bytes(self, pieces: list[str]) -> dict[str, bytes]:
-        found = self._tokenizer.encode_batch_fast(pieces, add_special_tokens=False)
-        return {piece: array("I", out.ids).tobytes() for piece, out in zip(pieces, found)}
+        found = {}
+        for at in range(0, len(pieces), 5_000):
+            encoded = self._tokenizer.encode_batch_fast(pieces[at:at + 5_000], add_special_tokens=False)
+            found.update((p, array("I", out.ids).tobytes()) for p, out in zip(pieces[at:], encoded))
+        return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids of ``texts`` (strings, NULL as empty) in one array, and where each text's begin and end in it."""
@@ -46,11 +52,11 @@ class WordTokenizer:
         distinct = coded.dictionary.to_pylist()
         stops = [p[-1] if p[-1:] in self._stops and p[-2:-1] in _LETTERS else "" for p in distinct]
         bare = [p[:-1] if stop else p for p, stop in zip(distinct, stops)]
-        fresh = list(set(bare).difference(self._known))
+        needed = set(bare)
+        fresh = list(needed.difference(self._known))
         if len(self._known) + len(fresh) > REMEMBERED:
-            self._known, fresh = {}, list(set(bare))
-        for at in range(0, len(fresh), 20_000):
-            self._known |= self._bytes(fresh[at:at + 20_000])
+            self._known = {p: self._known[p] for p in needed.intersection(self._known)}
+        self._known.update(self._bytes(fresh))
         ids = [self._known[p] + self._stops[stop] if stop else self._known[p] for p, stop in zip(bare, stops)]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts = np.concatenate(([0], np.cumsum(sizes)))[:-1]
@@ -65,13 +71,19 @@ class WordTokenizer:
 def parts(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches small enough to tokenize in little memory."""
     for batch in batches:
-        for at in range(0, len(batch), rows):
-            yield batch.slice(at, rows)
+        at = 0
+        while at < len(batch):
+            part = batch.slice(at, rows)
+            while len(part) > 1 and part.nbytes > PART_BYTES:
+                part = part.slice(0, len(part) // 2)
+            yield part
+            at += len(part)
 
 
 @lru_cache(maxsize=2)
 def word_tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for each worker process."""
+    """One tokenizer for each worker process, with a single thread, as Spark runs a task on each core."""
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if not Path(path).is_file():
         raise FileNotFoundError(f"no tokenizer file at {path}")
     return WordTokenizer(path)

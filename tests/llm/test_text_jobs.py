@@ -7,11 +7,12 @@ import zlib
 from collections import defaultdict
 from functools import lru_cache
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfline.llm import mixing, packing, personal_data, token_counts, url_rules, warc
+from shelfline.llm import mixing, packing, personal_data, token_counts, tokens, url_rules, warc
 from shelfline.llm.queries import URL_RULES, corpus_token_counts, tokenizer_file
 from shelfline.session import work_root
 
@@ -241,3 +242,21 @@ def test_no_rows(spark):
     assert warc.archive_pages(pages).count() == 0
     assert mixing.mixing_rates(none, labels, {"good": 1.0}).count() == 0
     assert os.path.basename(tokenizer_file()) == "word_bpe_49k.json"
+
+
+def test_long_texts_are_tokenized_in_small_parts():
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(500), "text": ["long text " * 2_000] * 499 + ["longer text " * 200_000]})
+    parts = list(tokens.parts([batch]))
+    assert pa.Table.from_batches(parts).equals(pa.Table.from_batches([batch]))
+    assert max(part.nbytes for part in parts if len(part) > 1) < 2_000_000
+
+
+def test_ids_stay_right_when_words_are_forgotten(monkeypatch):
+    """A tokenizer that may remember four words forgets only those that the latest texts lack."""
+    monkeypatch.setattr(tokens, "REMEMBERED", 4)
+    tokenizer = tokens.WordTokenizer(tokenizer_file())
+    for text in ("the first words", "the second words", "the third, and more words than may be kept", "the words"):
+        assert tokenizer.encode(pa.array([text]))[0].tolist() == ids(text)
+        assert {"the", "words"} <= set(tokenizer._known)
+    monkeypatch.setattr(tokenizer, "_bytes", lambda pieces: {} if not pieces else pytest.fail(f"{pieces} were forgotten"))
+    tokenizer.encode(pa.array(["the words"]))
