@@ -26,19 +26,25 @@ class WordTokenizer:
     A text's ids are then those of its space-separated pieces in order, so
     each distinct piece is tokenized once; a comma or full stop that ends a
     word is a piece of its own.  Only special tokens depend on case: texts that
-    may hold one keep theirs.
+    may hold one keep theirs.  Words of plain letters go straight to the model
+    if the steps before it leave letters alone.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        before, split, letters = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer, "".join(sorted(_LETTERS))
+        self._letters_stay = ((before is None or before.normalize_str(letters) == letters)
+                              and (split is None or [text for text, _ in split.pre_tokenize_str(letters)] == [letters]))
         self._known: dict[str, bytes] = {}
         self._stops = self._bytes([",", "."])
 
     def _bytes(self, pieces: list[str]) -> dict[str, bytes]:
-        found = {}
-        for at in range(0, len(pieces), 5_000):
-            encoded = self._tokenizer.encode_batch_fast(pieces[at:at + 5_000], add_special_tokens=False)
-            found.update((p, array("I", out.ids).tobytes()) for p, out in zip(pieces[at:], encoded))
+        plain = {p for p in pieces if p.isascii() and p.isalpha() and p.islower()} if self._letters_stay else set()
+        model, others = self._tokenizer.model, [p for p in pieces if p not in plain]
+        found = {p: array("I", [token.id for token in model.tokenize(p)]).tobytes() for p in plain}
+        for at in range(0, len(others), 5_000):
+            encoded = self._tokenizer.encode_batch_fast(others[at:at + 5_000], add_special_tokens=False)
+            found.update((p, array("I", out.ids).tobytes()) for p, out in zip(others[at:], encoded))
         return found
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -49,7 +55,7 @@ class WordTokenizer:
             folded = pc.if_else(pc.match_substring(texts, "<|"), texts, folded)
         pieces = pc.split_pattern(folded, " ")
         coded = pieces.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()  # several times faster than to_pylist()
         stops = [p[-1] if p[-1:] in self._stops and p[-2:-1] in _LETTERS else "" for p in distinct]
         bare = [p[:-1] if stop else p for p, stop in zip(distinct, stops)]
         needed = set(bare)

@@ -260,3 +260,19 @@ def test_ids_stay_right_when_words_are_forgotten(monkeypatch):
         assert {"the", "words"} <= set(tokenizer._known)
     monkeypatch.setattr(tokenizer, "_bytes", lambda pieces: {} if not pieces else pytest.fail(f"{pieces} were forgotten"))
     tokenizer.encode(pa.array(["the words"]))
+
+
+def test_plain_words_go_straight_to_the_model(monkeypatch):
+    """Whole texts are read anew only for words with other characters."""
+    slow, encoded = Tokenizer.from_file(tokenizer_file()), []
+
+    class Watched:
+        normalizer, pre_tokenizer, model = slow.normalizer, slow.pre_tokenizer, slow.model
+
+        def encode_batch_fast(self, pieces, **options):
+            encoded.extend(pieces)
+            return slow.encode_batch_fast(pieces, **options)
+    monkeypatch.setattr(tokens, "Tokenizer", type("Files", (), {"from_file": staticmethod(lambda path: Watched())}))
+    text = "plain words, an unheardofwordoflength. it's \u00fcber 12 x"
+    assert tokens.WordTokenizer("any").encode(pa.array([text]))[0].tolist() == ids(text)
+    assert not {"plain", "words", "unheardofwordoflength"} & set(encoded)
