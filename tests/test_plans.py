@@ -105,6 +105,17 @@ def test_a_day_is_compared_with_history_where_that_lies(spark):
     assert "Bucketed: true" in plan[scan] and steps and not any("Exchange" in line for line in steps), "\n".join(x[:120] for x in plan)
 
 
+def test_a_day_is_sorted_out_without_broadcasts(spark):
+    """Neither the history nor the day's repeated events pass through the driver, however few they are."""
+    raw = _raw_events(spark)
+    tables = EventTables(os.path.join(tempfile.mkdtemp(prefix="incr-"), "events"))
+    run_incremental(spark, raw, tables, run_clock())
+    rows = sorted_day(events.validate_events(raw, run_clock()), "2026-11-22", tables)
+    assert rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in plan and "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_catalog_registers_folders_with_partitions_and_is_idempotent(spark):
     root = tempfile.mkdtemp(prefix="catalog-")
     silver = os.path.join(root, "silver")
