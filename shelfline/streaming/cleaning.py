@@ -78,8 +78,10 @@ class StreamEventTables:
 
 def with_new_ids(tagged_stream: DataFrame) -> DataFrame:
     """The stream's events and, as rows with nothing else, each valid event id in the batch in which it first comes."""
-    new = tagged_stream.where("reject_reason is null").select("event_id").dropDuplicates(["event_id"]).withColumn("_new", F.lit(True))
-    return tagged_stream.withColumn("_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
+    # Both sides need the same rows in full from one shuffle, so Spark validates once and reads that shuffle twice.
+    tagged = events.once(tagged_stream.repartition("kafka_partition", "kafka_offset"))
+    new = tagged.where("reject_reason is null").select("event_id").dropDuplicates(["event_id"]).withColumn("_new", F.lit(True))
+    return tagged.withColumn("_new", F.lit(False)).unionByName(new, allowMissingColumns=True)
 
 
 def clean_batch(batch: DataFrame, batch_id: int, tables: StreamEventTables) -> None:
@@ -87,6 +89,7 @@ def clean_batch(batch: DataFrame, batch_id: int, tables: StreamEventTables) -> N
     # Kept because each reading of a streamed batch would run its state store again.
     batch = batch.persist(StorageLevel.DISK_ONLY)
     try:
+        batch.count()  # The steps below read the batch at the same time, and each would begin to work it out.
         tagged, new = batch.where("not _new").drop("_new"), batch.where("_new").select("event_id", F.lit(False).alias("_known"))
         rows = events.sort_out(tagged, lambda first: first.join(new, "event_id", "left").fillna(True, ["_known"]))
         rows = rows.withColumn(BATCH, F.lit(batch_id).cast("bigint")).persist(StorageLevel.DISK_ONLY)
@@ -108,9 +111,14 @@ def clean_event_stream(raw_stream: DataFrame, tables: StreamEventTables, checkpo
     """
     spark = raw_stream.sparkSession
     apply_settings(spark)
+
+    def file_batch(batch: DataFrame, number: int) -> None:
+        # Streams turn this off for their state, which the steps after it no longer touch.
+        with session_settings(batch.sparkSession, {"spark.sql.adaptive.enabled": "true"}):
+            clean_batch(batch, number, tables)
+
     with session_settings(spark, state_on_disk(parts)):
-        stream = with_new_ids(events.validate_events(raw_stream, as_of))
-        return run_available(stream.writeStream.foreachBatch(lambda batch, number: clean_batch(batch, number, tables)), checkpoint, available_now)
+        return run_available(with_new_ids(events.validate_events(raw_stream, as_of)).writeStream.foreachBatch(file_batch), checkpoint, available_now)
 
 
 def clean_event_source(spark: SparkSession, tables: StreamEventTables,

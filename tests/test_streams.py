@@ -43,6 +43,14 @@ def test_streams_equal_batch_jobs_after_a_restart(spark, tmp_path):
     assert tables.read_clean(spark).count() == tables.read_clean(spark).select("event_id").distinct().count() == 90
 
 
+def test_cleaning_reads_each_raw_event_once(spark, tmp_path):
+    """The events and their new ids come from one reading, though both need the validated rows."""
+    spark.createDataFrame(made_up_day(0), schemas.APP_EVENTS_RAW).coalesce(1).write.parquet(f"{tmp_path}/raw")
+    query = cleaning.clean_event_stream(spark.readStream.schema(schemas.APP_EVENTS_RAW).parquet(f"{tmp_path}/raw"),
+                                        cleaning.StreamEventTables(f"{tmp_path}/events"), f"{tmp_path}/_clean", run_clock())
+    assert sum(batch.numInputRows for batch in query.recentProgress) == len(made_up_day(0))
+
+
 def test_a_funnel_batch_holds_only_new_steps(spark, tmp_path):
     """The second batch repeats the first one's sessions and adds one."""
     def clean(*sessions):
